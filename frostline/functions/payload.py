@@ -84,6 +84,12 @@ def decoded_columns(value: Column) -> list[Column]:
 def encode_reading(*columns: str) -> Column:
     """One JSON object per row as UTF-8 bytes, writing nulls as JSON nulls."""
     names = list(columns) or READING_COLUMNS
-    return F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"}).cast(
-        "binary"
-    )
+    text = F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"})
+    if "value" in names:
+        # Spark quotes NaN and infinities; write them as bare JSON-extension numbers instead.
+        special = F.isnan("value") | (F.abs("value") == F.lit(float("inf")))
+        text = F.when(
+            F.coalesce(special, F.lit(False)),
+            F.regexp_replace(text, r'"value":"(NaN|Infinity|-Infinity)"', '"value":$1'),
+        ).otherwise(text)
+    return text.cast("binary")

@@ -61,3 +61,27 @@ def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sensors_by_reading_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sensor ids sending the most readings."""
     return profiles.top_sensors_by_reading_count(tables.readings(spark, data_dir))
+
+
+def rolling_mean_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing-hour mean at every reading of every sensor."""
+    return series.rolling_mean_per_sensor(tables.readings(spark, data_dir))
+
+
+def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive temperature readings above 8 °C per sensor."""
+    return series.temperature_excursions(
+        tables.readings(spark, data_dir), tables.sensors(spark, data_dir)
+    )
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences longer than 20 minutes in each sensor's reporting."""
+    return series.reporting_gaps(tables.readings(spark, data_dir))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of ten-minute slots with a reading, per registered sensor, for the data week."""
+    return series.reporting_completeness(
+        tables.readings(spark, data_dir), tables.sensors(spark, data_dir)
+    )
