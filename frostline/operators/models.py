@@ -205,7 +205,7 @@ def forecast_hourly_max(readings: DataFrame, sensors: DataFrame, history_days: i
             utc_day(F.col("h.window_start")).alias("day"),
             _utc_hour_of_day(F.col("h.window_start")).alias("hour_of_day"),
         )
-        .where(F.datediff(F.col("last_day"), F.col("day")) < history_days)
+        .where(F.datediff(F.col("last_day"), F.col("day")).between(0, history_days - 1))
     )
     seasonal = recent.groupBy("location", "last_day", "hour_of_day").agg(
         F.percentile_approx("max_temperature", 0.5, 1000).alias("forecast_max"),
