@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs."""
+"""Plain-Python versions of the query rules, used to check the Spark jobs."""
 
 from __future__ import annotations
 

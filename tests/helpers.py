@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL and brute force."""
+"""Comparison helpers: Spark results against DuckDB SQL and brute force."""
 
 from __future__ import annotations
 

@@ -57,7 +57,7 @@ def test_validation_reasons_match_brute_force(spark, data):
     assert_same_rows(spark_rows(got), expected)
 
 
-def decode_reference(payload):
+def decode_expected(payload):
     """The decode rule, written with Python's json module."""
     empty = (None, None, None, None, None)
     if payload is None:
@@ -85,7 +85,7 @@ def decode_reference(payload):
     return (text(obj.get("reading_id")), text(obj.get("sensor_id")), text(obj.get("timestamp")), value, text(obj.get("unit")))
 
 
-def problem_reference(payload):
+def problem_expected(payload):
     if payload is None:
         return "null_payload"
     try:
@@ -114,23 +114,23 @@ def test_decode_and_problem_on_odd_payloads(spark):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(ODD_PAYLOADS)], "i int, value binary")
     decoded = codec.decode_messages(df.orderBy("i")).collect()
     for payload, row in zip(ODD_PAYLOADS, decoded):
-        assert tuple(row) == pytest.approx(decode_reference(payload), nan_ok=True), payload
+        assert tuple(row) == pytest.approx(decode_expected(payload), nan_ok=True), payload
     problems = {r.offset: r.reason for r in quality.payload_quarantine(
         df.selectExpr("0 AS partition", "CAST(i AS BIGINT) AS offset", "value")).collect()}
     for i, payload in enumerate(ODD_PAYLOADS):
-        assert problems.get(i) == problem_reference(payload), payload
+        assert problems.get(i) == problem_expected(payload), payload
 
 
-def test_decode_matches_reference_on_topic(spark, data):
+def test_decode_matches_python_rule_on_topic(spark, data):
     messages = table(data, "reading_messages")
-    expected = [decode_reference(m["value"]) for m in messages]
+    expected = [decode_expected(m["value"]) for m in messages]
     got = spark_rows(jobs.json_decode(spark, data))
     assert len(got) == len(messages)
     assert_same_rows(got, expected)
 
 
-def test_payload_quarantine_matches_reference(spark, data):
-    expected = [(m["partition"], m["offset"], problem_reference(m["value"])) for m in table(data, "reading_messages")]
+def test_payload_quarantine_matches_python_rule(spark, data):
+    expected = [(m["partition"], m["offset"], problem_expected(m["value"])) for m in table(data, "reading_messages")]
     expected = [e for e in expected if e[2] is not None]
     assert_same_rows(spark_rows(jobs.payload_quarantine(spark, data)), expected)
 

@@ -12,7 +12,7 @@ from frostline.plans import warehouse
 from frostline.sources import tables
 from frostline.sources import topic as topics
 from frostline.streaming import jobs as streaming
-from test_quality import decode_reference
+from test_quality import decode_expected
 
 
 def _decoded(spark, d):
@@ -69,7 +69,7 @@ def test_counts_alerts_and_progress(spark, sf001):
 def test_late_arrivals(spark, sf001):
     expected = []
     for m in table(sf001, "reading_messages"):
-        event = parse_time(decode_reference(m["value"])[2])
+        event = parse_time(decode_expected(m["value"])[2])
         if event is None:
             continue
         broker = m["timestamp"]
