@@ -1,0 +1,139 @@
+"""Seeded, distributed generation of a sensor registry and its readings.
+
+Every random choice is a hash of the seed and the row's key, so a rerun, a
+different partitioning or a lost executor gives the same rows. Readings are
+made by exploding a tick sequence per registry row (no cross join), so the
+work spreads with the registry and no single task builds the whole table.
+
+Rule, with h(x) the first eight hex digits of md5(x) as an integer and k the
+tick number from 0:
+
+* location: letter number h('<seed>:loc:<i>') % (number of locations);
+* type: temperature when h('<seed>:type:<i>') % 2 = 0, else humidity;
+* temperature value: (h('<seed>:val:<s>:<k>') % 1501 - 500) / 100, unit °C;
+* humidity value: (h(...) % 4001 + 3000) / 100, unit %RH (any type but
+  temperature is treated as humidity);
+* reading_id: md5('<seed>:id:<s>:<k>') laid out as a version-4 UUID;
+
+where i is the sensor number and s is the number of a ``sensor-<digits>`` id
+(without leading zeros), or the whole id for any other id.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from frostline.schema import CELSIUS, HUMIDITY, RELATIVE_HUMIDITY, TEMPERATURE
+
+# The five warehouse locations and two sensor types the generator draws from.
+WAREHOUSE_LOCATIONS = ("warehouse-A", "warehouse-B", "warehouse-C", "warehouse-D", "warehouse-E")
+SENSOR_TYPES = (TEMPERATURE, HUMIDITY)
+
+START = dt.datetime(2024, 1, 15)
+DAYS = 7
+INTERVAL_MINUTES = 10
+
+
+def hash32(text: Column) -> Column:
+    """First eight hex digits of md5(text) as a non-negative integer."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def _key(seed: int, kind: str, *parts: Column) -> Column:
+    pieces: list[Column] = [F.lit(f"{seed}:{kind}")]
+    for part in parts:
+        pieces += [F.lit(":"), part.cast("string")]
+    return F.concat(*pieces)
+
+
+def generate_sensors(spark: SparkSession, n: int = 10, seed: int = 42) -> DataFrame:
+    """``n`` numbered sensors, each with a hashed location and type."""
+    i = F.col("id")
+    locations = F.array(*[F.lit(x) for x in WAREHOUSE_LOCATIONS])
+    types = F.array(*[F.lit(x) for x in SENSOR_TYPES])
+    return spark.range(1, n + 1).select(
+        F.format_string("sensor-%03d", i).alias("sensor_id"),
+        F.element_at(locations, (hash32(_key(seed, "loc", i)) % len(WAREHOUSE_LOCATIONS) + 1).cast("int")).alias(
+            "location"
+        ),
+        F.element_at(types, (hash32(_key(seed, "type", i)) % len(SENSOR_TYPES) + 1).cast("int")).alias(
+            "sensor_type"
+        ),
+    )
+
+
+def _uuid4(text: Column) -> Column:
+    digest = F.md5(text)
+    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(digest, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    return F.concat_ws(
+        "-",
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.concat(F.lit("4"), F.substring(digest, 14, 3)),
+        F.concat(variant, F.substring(digest, 18, 3)),
+        F.substring(digest, 21, 12),
+    )
+
+
+def sensor_key(sensor_id: Column) -> Column:
+    """The sensor number of a ``sensor-<digits>`` id as text, else the id itself."""
+    number = F.regexp_extract(sensor_id, r"^sensor-([0-9]+)$", 1).try_cast("long")
+    return F.coalesce(number.cast("string"), sensor_id)
+
+
+def generate_readings(
+    sensors: DataFrame,
+    start: dt.datetime = START,
+    days: int = DAYS,
+    interval_minutes: int = INTERVAL_MINUTES,
+    seed: int = 42,
+) -> DataFrame:
+    """One reading per registry row and tick; range and unit follow the sensor type."""
+    ticks = days * 24 * 60 // interval_minutes
+    base = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    rows = sensors.select(
+        "sensor_id", "sensor_type", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("tick")
+    )
+    key = sensor_key(F.col("sensor_id"))
+    h = hash32(_key(seed, "val", key, F.col("tick")))
+    is_temperature = F.coalesce(F.col("sensor_type") == F.lit(TEMPERATURE), F.lit(False))
+    value = F.when(is_temperature, (h % 1501 - 500).cast("double") / 100).otherwise(
+        (h % 4001 + 3000).cast("double") / 100
+    )
+    at = F.timestamp_add("MINUTE", F.col("tick") * F.lit(interval_minutes), base)
+    return rows.select(
+        _uuid4(_key(seed, "id", key, F.col("tick"))).alias("reading_id"),
+        "sensor_id",
+        F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
+        value.alias("value"),
+        F.when(is_temperature, F.lit(CELSIUS)).otherwise(F.lit(RELATIVE_HUMIDITY)).alias("unit"),
+    )
+
+
+# DuckDB form of the readings rule over a registry view named sensors (one row per sensor id).
+GENERATE_READINGS_SQL = """
+WITH reg AS (
+  SELECT sensor_id, MIN(sensor_type) AS sensor_type,
+         COALESCE(CAST(TRY_CAST(regexp_extract(sensor_id, '^sensor-([0-9]+)$', 1) AS BIGINT) AS VARCHAR), sensor_id) AS k
+  FROM sensors GROUP BY sensor_id
+),
+ticks AS (SELECT * FROM range(0, 1008) t(tick)),
+rows AS (
+  SELECT r.sensor_id, r.sensor_type, t.tick,
+         ('0x' || substr(md5('42:val:' || r.k || ':' || CAST(t.tick AS VARCHAR)), 1, 8))::BIGINT AS h,
+         md5('42:id:' || r.k || ':' || CAST(t.tick AS VARCHAR)) AS d
+  FROM reg r, ticks t
+)
+SELECT substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-4' || substr(d, 14, 3) || '-' ||
+       substr('89ab', CAST(('0x' || substr(d, 17, 1))::BIGINT % 4 AS INTEGER) + 1, 1) || substr(d, 18, 3) || '-' ||
+       substr(d, 21, 12) AS reading_id,
+       sensor_id,
+       strftime(TIMESTAMP '2024-01-15 00:00:00' + INTERVAL (tick * 10) MINUTE, '%Y-%m-%dT%H:%M:%SZ') AS timestamp,
+       CASE WHEN sensor_type = 'temperature' THEN CAST(h % 1501 - 500 AS DOUBLE) / 100
+            ELSE CAST(h % 4001 + 3000 AS DOUBLE) / 100 END AS value,
+       CASE WHEN sensor_type = 'temperature' THEN '°C' ELSE '%RH' END AS unit
+FROM rows
+"""

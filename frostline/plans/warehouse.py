@@ -115,13 +115,18 @@ def run_batch_sql(
             spark, FACT_READINGS, f"SELECT * FROM parquet.`{readings_path}`", database, COMMENT_FACT_READINGS_BATCH
         )
     if FACT_WAREHOUSE_TEMPERATURE in chosen:
-        query = WAREHOUSE_TEMPERATURE_SQL.format(
-            readings=qualified(database, FACT_READINGS), sensors=qualified(database, DIM_SENSORS)
-        )
-        create_table_as(spark, FACT_WAREHOUSE_TEMPERATURE, query, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE)
+        store_aggregate_sql(spark, database)
     return spark.table(qualified(database, FACT_WAREHOUSE_TEMPERATURE))
 
 
+def store_aggregate_sql(spark: SparkSession, database: str) -> DataFrame:
+    """Store the per-location aggregate as a table created by a SQL query over the stored tables."""
+    query = WAREHOUSE_TEMPERATURE_SQL.format(
+        readings=qualified(database, FACT_READINGS), sensors=qualified(database, DIM_SENSORS)
+    )
+    return create_table_as(spark, FACT_WAREHOUSE_TEMPERATURE, query, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE)
+
+
 def ingest_readings(
     spark: SparkSession,
     topic: topics.Topic,

@@ -42,6 +42,7 @@ MESSAGE_SCHEMA = T.StructType(
 DIM_SENSORS = "dim_sensors"
 FACT_READINGS = "fact_readings"
 FACT_WAREHOUSE_TEMPERATURE = "fact_warehouse_temperature"
+ALL_TABLE_NAMES = (DIM_SENSORS, FACT_READINGS, FACT_WAREHOUSE_TEMPERATURE)
 
 # Table comments, as the jobs attach them. The batch readings comment ends in a space.
 COMMENT_DIM_SENSORS = "Sensors dimensional table"
