@@ -77,17 +77,27 @@ def _replace_each_batch(
 
 
 def dedup_ingest(
-    spark: SparkSession, topic: topics.Topic, database: str, storage: str, table: str = "readings_dedup"
+    spark: SparkSession,
+    topic: topics.Topic,
+    database: str,
+    storage: str,
+    table: str = "readings_dedup",
+    spread: int = 64,
 ) -> DataFrame:
     """Store each non-null reading id once, whatever the producer retries or lateness.
 
-    Streaming ``dropDuplicates`` keeps every id seen in its state, so an id is
-    never stored twice, also across restarts; no watermark drops late ids.
+    Streaming deduplication keeps every id seen in its state, so an id is
+    never stored twice, also across restarts, and no watermark drops late
+    ids. It runs in two steps so that the retries of one id never all meet in
+    one task: first per (reading_id, salt), the salt a hash of the message's
+    position spread over ``spread`` values, then per reading_id, which then
+    sees at most ``spread`` rows of any id.
     """
-    decoded = decoded_stream(spark, topic).where(F.col("reading_id").isNotNull())
-    return append_stream(
-        decoded.dropDuplicates(["reading_id"]), table, storage, database, "Readings stored once per reading id"
-    )
+    messages = topics.read_stream(spark, topic)
+    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread)).alias("salt")
+    decoded = messages.select(salt, *decoded_columns(F.col("value"))).where(F.col("reading_id").isNotNull())
+    once = decoded.dropDuplicates(["reading_id", "salt"]).drop("salt").dropDuplicates(["reading_id"])
+    return append_stream(once, table, storage, database, "Readings stored once per reading id")
 
 
 def hourly_max_by_location(

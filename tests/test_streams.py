@@ -122,3 +122,16 @@ def test_message_publish_job(spark, sf001):
 
 def test_batch_flagship_unchanged_by_time_parse(spark, sf001):
     assert analytics.timestamp_normalize(spark, sf001).count() == tables.readings(spark, sf001).count()
+
+
+def test_dedup_restart_never_stores_an_id_twice(spark, sf001):
+    ws = new_workspace(spark, "dedup-restart")
+    topic = topics.FolderTopic(path=ws.path("topic"))
+    messages = tables.reading_messages(spark, sf001)
+    topics.append_messages(messages.where(F.col("offset") % 2 == 0), topic)
+    streaming.dedup_ingest(spark, topic, ws.database, ws.root)
+    # The second load repeats every message of the first one, as retries at new offsets would.
+    topics.append_messages(messages, topic)
+    got = streaming.dedup_ingest(spark, topic, ws.database, ws.root)
+    ids = codec.decode_messages(messages).where(F.col("reading_id").isNotNull()).select("reading_id").distinct()
+    assert got.count() == got.select("reading_id").distinct().count() == ids.count()
