@@ -41,7 +41,10 @@ FROM readings r JOIN sensors s USING (sensor_id)
 GROUPED_MAX_SQL = "SELECT sensor_id, MAX(value) AS max_value FROM readings GROUP BY sensor_id"
 ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM readings"
 SQL_MATERIALIZED_VIEW_SQL = "SELECT * FROM sensors"
-MESSAGE_STREAM_SOURCE_SQL = "SELECT * FROM reading_messages"
+MESSAGE_STREAM_SOURCE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", timestampType
+FROM reading_messages
+"""
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
