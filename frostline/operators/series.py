@@ -103,15 +103,24 @@ def latest_reading_per_sensor(readings: DataFrame) -> DataFrame:
 def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Mean of each sensor's finite values in the trailing window (t - span, t] at every reading.
 
-    With t in second s, the window splits into whole seconds s - span + 1 .. s - 1
-    (summed from the per-second summary with a range frame), the part of second s
-    up to t, and the part of second s - span after t - span. The two partial
-    seconds are read from one window over ``(sensor_id, second)`` that also
-    holds a zero-weight probe at t - span for every distinct reading time.
+    With t in second s, the window splits into three parts:
+
+    * whole seconds s - span + 1 .. s - 1, summed from the per-second summary
+      with a range frame over each sensor's seconds;
+    * the part of second s up to t;
+    * the part of second s - span after t - span.
+
+    The last two come from one window over ``(sensor_id, second)``: every
+    reading enters its own second as itself, and the second ``span`` later as
+    a context row shifted by ``span``. Ordered by (shifted) time, a running
+    sum of own rows gives the part up to t, and the context rows not yet
+    passed give the part after t - span. Each reading thus crosses one large
+    shuffle.
     """
     span_seconds = span_micros // MICROS_PER_SECOND
     if span_seconds * MICROS_PER_SECOND != span_micros or span_seconds < 1:
         raise ValueError("span must be a whole number of seconds")
+    finite = _finite(F.col("value"))
     rows = timed(readings).select(
         "reading_id",
         "sensor_id",
@@ -119,60 +128,45 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
         "value",
         F.unix_micros("event_time").alias("micros"),
         epoch_second(F.col("event_time")).alias("second"),
-        F.when(_finite(F.col("value")), 1).otherwise(0).alias("w_count"),
-        F.when(_finite(F.col("value")), F.col("value")).otherwise(0.0).alias("w_sum"),
-    )
-    per_second = rows.groupBy("sensor_id", "second").agg(
-        F.sum("w_count").alias("s_count"), F.sum("w_sum").alias("s_sum")
+        F.when(finite, 1).otherwise(0).alias("n"),
+        F.when(finite, F.col("value")).otherwise(0.0).alias("v"),
     )
+    per_second = rows.groupBy("sensor_id", "second").agg(F.sum("n").alias("s_n"), F.sum("v").alias("s_v"))
     whole = Window.partitionBy("sensor_id").orderBy("second").rangeBetween(-(span_seconds - 1), -1)
     whole_seconds = per_second.select(
         "sensor_id",
         "second",
-        F.coalesce(F.sum("s_count").over(whole), F.lit(0)).alias("whole_count"),
-        F.coalesce(F.sum("s_sum").over(whole), F.lit(0.0)).alias("whole_sum"),
+        F.coalesce(F.sum("s_n").over(whole), F.lit(0)).alias("whole_n"),
+        F.coalesce(F.sum("s_v").over(whole), F.lit(0.0)).alias("whole_v"),
     )
-    probes = (
-        rows.select("sensor_id", "micros", "second")
-        .distinct()
-        .select(
-            "sensor_id",
-            (F.col("micros") - F.lit(span_micros)).alias("micros"),
-            (F.col("second") - F.lit(span_seconds)).alias("second"),
-            F.lit(0).alias("w_count"),
-            F.lit(0.0).alias("w_sum"),
-            F.lit(True).alias("is_probe"),
-        )
+    own = rows.select(
+        "sensor_id", "second", "micros", "reading_id", "event_time", "value",
+        F.col("n").alias("own_n"), F.col("v").alias("own_v"),
+        F.lit(0).alias("ctx_n"), F.lit(0.0).alias("ctx_v"), F.lit(False).alias("is_context"),
     )
-    actual = rows.select(
-        "sensor_id", "micros", "second", "w_count", "w_sum", F.lit(False).alias("is_probe"),
-        "reading_id", "event_time", "value",
+    context = rows.where(F.col("n") > 0).select(
+        "sensor_id",
+        (F.col("second") + F.lit(span_seconds)).alias("second"),
+        (F.col("micros") + F.lit(span_micros)).alias("micros"),
+        F.lit(None).cast("string").alias("reading_id"),
+        F.lit(None).cast("timestamp").alias("event_time"),
+        F.lit(None).cast("double").alias("value"),
+        F.lit(0).alias("own_n"), F.lit(0.0).alias("own_v"),
+        F.col("n").alias("ctx_n"), F.col("v").alias("ctx_v"), F.lit(True).alias("is_context"),
     )
-    both = actual.unionByName(probes, allowMissingColumns=True)
     in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
     upto = in_second.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_bucket = in_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = both.select(
+    bucket = Window.partitionBy("sensor_id", "second")
+    scanned = own.unionByName(context).select(
         "*",
-        F.sum("w_count").over(upto).alias("upto_count"),
-        F.sum("w_sum").over(upto).alias("upto_sum"),
-        F.sum("w_count").over(whole_bucket).alias("bucket_count"),
-        F.sum("w_sum").over(whole_bucket).alias("bucket_sum"),
-    )
-    tails = scanned.where("is_probe").select(
-        "sensor_id",
-        (F.col("micros") + F.lit(span_micros)).alias("micros"),
-        (F.col("bucket_count") - F.col("upto_count")).alias("tail_count"),
-        (F.col("bucket_sum") - F.col("upto_sum")).alias("tail_sum"),
-    )
-    current = scanned.where(~F.col("is_probe"))
-    result = current.join(whole_seconds, ["sensor_id", "second"], "left").join(
-        tails, ["sensor_id", "micros"], "left"
-    )
-    count = (
-        F.col("upto_count") + F.coalesce("whole_count", F.lit(0)) + F.coalesce("tail_count", F.lit(0))
-    ).cast("long")
-    total = F.col("upto_sum") + F.coalesce("whole_sum", F.lit(0.0)) + F.coalesce("tail_sum", F.lit(0.0))
+        F.sum("own_n").over(upto).alias("upto_n"),
+        F.sum("own_v").over(upto).alias("upto_v"),
+        (F.sum("ctx_n").over(bucket) - F.sum("ctx_n").over(upto)).alias("tail_n"),
+        (F.sum("ctx_v").over(bucket) - F.sum("ctx_v").over(upto)).alias("tail_v"),
+    ).where(~F.col("is_context"))
+    result = scanned.join(whole_seconds, ["sensor_id", "second"], "left")
+    count = (F.col("upto_n") + F.col("tail_n") + F.coalesce("whole_n", F.lit(0))).cast("long")
+    total = F.col("upto_v") + F.col("tail_v") + F.coalesce("whole_v", F.lit(0.0))
     return result.select(
         "reading_id",
         "sensor_id",
