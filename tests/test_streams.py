@@ -135,3 +135,16 @@ def test_dedup_restart_never_stores_an_id_twice(spark, sf001):
     got = streaming.dedup_ingest(spark, topic, ws.database, ws.root)
     ids = codec.decode_messages(messages).where(F.col("reading_id").isNotNull()).select("reading_id").distinct()
     assert got.count() == got.select("reading_id").distinct().count() == ids.count()
+
+
+def test_stream_sql_aggregate_is_independent_of_batch_boundaries(spark, sf001):
+    ws = new_workspace(spark, "boundaries")
+    topic = topics.FolderTopic(path=ws.path("topic"))
+    sensors_path = tables.table_path(sf001, tables.SENSORS)
+    messages = tables.reading_messages(spark, sf001)
+    for part in range(3):
+        topics.append_messages(messages.where(F.pmod(F.col("offset"), F.lit(3)) == part), topic)
+        got = warehouse.run_stream_sql(spark, sensors_path, topic, ws.database, ws.root)
+    expected = flagship.max_temperature_by_location(_decoded(spark, sf001), tables.sensors(spark, sf001))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+    assert spark.table(ws.table("fact_readings")).count() == messages.count()
