@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.operators.flagship import max_temperature_by_location, temperature_sensors
+from frostline.operators.flagship import temperature_sensors
 from frostline.schema import HUMIDITY, TEMPERATURE
 
 # Expected value range per sensor type, bounds included (°C and % relative humidity).
@@ -173,32 +173,46 @@ def max_temperature_with_sensor(readings: DataFrame, sensors: DataFrame) -> Data
     """Per location: max temperature and the reading that reached it.
 
     Ties go to the smallest sensor_id, then the smallest timestamp text (nulls
-    last), then the smallest reading_id. Candidate readings are found with a
-    scalar lower bound (the smallest per-location maximum) before the join, so
-    only the few readings that can be a maximum meet the registry.
+    last), then the smallest reading_id. Because sensor_id leads the order,
+    the answer for a location is the best reading of the best sensor, so the
+    readings are reduced per sensor first: its maximum (a partial aggregate)
+    and, among its readings at that maximum, the smallest (timestamp,
+    reading_id). Everything after that works on one row per sensor.
     """
-    top = max_temperature_by_location(readings, sensors)
-    floor = top.select(F.min("max_temperature")).scalar()
-    candidates = readings.where(F.col("value") >= floor).join(
-        temperature_sensors(sensors).select("sensor_id", "location"), "sensor_id"
+    kept = readings.where(F.col("sensor_id").isNotNull())
+    per_sensor = kept.groupBy("sensor_id").agg(F.max("value").alias("sensor_max"))
+    at_max = kept.join(per_sensor, "sensor_id").where(F.col("value") == F.col("sensor_max"))
+    best_row = at_max.groupBy("sensor_id").agg(
+        F.min(
+            F.struct(
+                F.col("timestamp").isNull().alias("no_time"),
+                F.col("timestamp").alias("timestamp"),
+                F.col("reading_id").alias("reading_id"),
+            )
+        ).alias("row")
     )
-    c, t = candidates.alias("c"), top.alias("t")
-    best = (
-        c.join(t, F.col("c.location").eqNullSafe(F.col("t.location")))
-        .where(F.col("c.value") == F.col("t.max_temperature"))
-        .groupBy(F.col("c.location").alias("location"))
+    placed = (
+        per_sensor.join(best_row, "sensor_id", "left")
+        .join(temperature_sensors(sensors).select("sensor_id", "location"), "sensor_id")
+    )
+    top = placed.groupBy("location").agg(F.max("sensor_max").alias("max_temperature"))
+    p, t = placed.alias("p"), top.alias("t")
+    winners = (
+        p.join(t, F.col("p.location").eqNullSafe(F.col("t.location")))
+        .where(F.col("p.sensor_max") == F.col("t.max_temperature"))
+        .groupBy(F.col("p.location").alias("location"))
         .agg(
             F.min(
                 F.struct(
-                    F.col("c.sensor_id").alias("sensor_id"),
-                    F.col("c.timestamp").isNull().alias("no_time"),
-                    F.col("c.timestamp").alias("timestamp"),
-                    F.col("c.reading_id").alias("reading_id"),
+                    F.col("p.sensor_id").alias("sensor_id"),
+                    F.col("p.row.no_time").alias("no_time"),
+                    F.col("p.row.timestamp").alias("timestamp"),
+                    F.col("p.row.reading_id").alias("reading_id"),
                 )
             ).alias("pick")
         )
     )
-    joined = top.join(best, top["location"].eqNullSafe(best["location"]), "left")
+    joined = top.join(winners, top["location"].eqNullSafe(winners["location"]), "left")
     return joined.select(
         top["location"],
         top["max_temperature"],
