@@ -46,11 +46,13 @@ class FolderTopic:
 
     ``path`` may also be a glob (``.../reading_messages.parquet*``) that names
     a single exported file, since a file stream needs a folder or a pattern.
+    ``files_per_batch`` caps how many files one micro-batch absorbs.
     """
 
     path: str
     name: str = "readings"
     partitions: int = 4
+    files_per_batch: int | None = None
 
 
 Topic = KafkaTopic | FolderTopic
@@ -68,8 +70,9 @@ def read_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int |
         )
         return reader.load()
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    cap = max_files_per_trigger or topic.files_per_batch
+    if cap:
+        reader = reader.option("maxFilesPerTrigger", str(cap))
     return reader.parquet(topic.path)
 
 

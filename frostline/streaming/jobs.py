@@ -23,6 +23,7 @@ kept on disk by the RocksDB state store.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -283,14 +284,21 @@ def ingest_with_quarantine(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        good = batch.where(F.col("reason").isNull()).select(*decoded_columns(F.col("value")), "batch")
-        bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value", "batch")
+        session = batch.sparkSession
+        good = batch.where(F.col("reason").isNull()).select(*decoded_columns(F.col("value")))
+        bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
         for df, target in ((good, readings_target), (bad, quarantine_target)):
-            if table_exists(spark, target):
-                df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(target)
-            else:
-                df.write.format("parquet").partitionBy("batch").saveAsTable(target)
+            if not table_exists(session, target):
+                empty = session.createDataFrame([], df.schema).withColumn("batch", F.lit(0).cast("long"))
+                empty.write.format("parquet").partitionBy("batch").saveAsTable(target)
+            view = f"batch_rows_{uuid.uuid4().hex[:8]}"
+            df.createOrReplaceTempView(view)
+            try:
+                session.sql(
+                    f"INSERT OVERWRITE TABLE {target} PARTITION (batch = {batch_id}) SELECT * FROM {view}"
+                )
+            finally:
+                session.catalog.dropTempView(view)
 
     query = (
         messages.writeStream.option("checkpointLocation", checkpoint)

@@ -31,7 +31,7 @@ def test_latest_upsert_equals_batch_rule(spark, odd_dir):
 
 def test_latest_upsert_is_independent_of_batching(spark, sf001):
     ws = new_workspace(spark, "batches")
-    topic = topics.FolderTopic(path=ws.path("topic"))
+    topic = topics.FolderTopic(path=ws.path("topic"), files_per_batch=1)
     messages = tables.reading_messages(spark, sf001)
     # Late messages (highest offsets) arrive in a later batch than newer readings.
     for part in range(3):
@@ -139,7 +139,7 @@ def test_dedup_restart_never_stores_an_id_twice(spark, sf001):
 
 def test_stream_sql_aggregate_is_independent_of_batch_boundaries(spark, sf001):
     ws = new_workspace(spark, "boundaries")
-    topic = topics.FolderTopic(path=ws.path("topic"))
+    topic = topics.FolderTopic(path=ws.path("topic"), files_per_batch=2)
     sensors_path = tables.table_path(sf001, tables.SENSORS)
     messages = tables.reading_messages(spark, sf001)
     for part in range(3):
@@ -148,3 +148,21 @@ def test_stream_sql_aggregate_is_independent_of_batch_boundaries(spark, sf001):
     expected = flagship.max_temperature_by_location(_decoded(spark, sf001), tables.sensors(spark, sf001))
     assert_same_rows(spark_rows(got), spark_rows(expected))
     assert spark.table(ws.table("fact_readings")).count() == messages.count()
+
+
+def test_stream_jobs_with_one_file_per_batch(spark, sf001):
+    ws = new_workspace(spark, "many-batches")
+    topic = topics.FolderTopic(path=ws.path("topic"), files_per_batch=1)
+    messages = tables.reading_messages(spark, sf001)
+    for part in range(4):
+        topics.append_messages(messages.where(F.col("partition") == part), topic)
+    sensors = tables.sensors(spark, sf001)
+    decoded = _decoded(spark, sf001)
+    hourly = streaming.hourly_max_by_location(spark, topic, sensors, ws.database, ws.path("hourly"))
+    assert_same_rows(spark_rows(hourly), spark_rows(series.hourly_max_temperature_by_location(decoded, sensors)))
+    counts = streaming.message_counts_by_sensor(spark, topic, ws.database, ws.path("counts"))
+    assert_same_rows(spark_rows(counts), spark_rows(decoded.groupBy("sensor_id").count()))
+    good = streaming.ingest_with_quarantine(spark, topic, ws.database, ws.path("quarantine"))
+    bad = quality.payload_quarantine(messages)
+    assert good.count() + bad.count() == messages.count()
+    assert spark.table(ws.table("payload_quarantine")).select("batch").distinct().count() >= 1
