@@ -10,9 +10,10 @@ is split into **one-second buckets** per sensor:
   work; a bucket holds at most one second of one sensor's readings;
 * across buckets, a small per-bucket summary (one row per sensor and second
   that has data) carries what earlier buckets contribute: a running count, the
-  last time seen, the sum over the trailing hour. Its window runs per sensor
-  over at most one row per second of the data's time span, independent of how
-  many readings the sensor sent;
+  last time seen, the sum over the trailing hour. Carries are computed in two
+  levels (hours per sensor, then seconds within the hour), so no window holds
+  more than one sensor's hours or one sensor-hour of seconds, however long
+  the data's time span and however many readings a sensor sent;
 * the carry is joined back on ``(sensor_id, second)``, a key with no hot value.
 
 Measurement times come from :func:`frostline.functions.timeparse.parse_event_time`;
@@ -106,7 +107,8 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
     With t in second s, the window splits into three parts:
 
     * whole seconds s - span + 1 .. s - 1, summed from the per-second summary
-      with a range frame over each sensor's seconds;
+      with a range frame, in span-wide buckets that also hold the previous
+      bucket's seconds, so no window holds more than two spans of seconds;
     * the part of second s up to t;
     * the part of second s - span after t - span.
 
@@ -132,12 +134,23 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
         F.when(finite, F.col("value")).otherwise(0.0).alias("v"),
     )
     per_second = rows.groupBy("sensor_id", "second").agg(F.sum("n").alias("s_n"), F.sum("v").alias("s_v"))
-    whole = Window.partitionBy("sensor_id").orderBy("second").rangeBetween(-(span_seconds - 1), -1)
-    whole_seconds = per_second.select(
-        "sensor_id",
-        "second",
-        F.coalesce(F.sum("s_n").over(whole), F.lit(0)).alias("whole_n"),
-        F.coalesce(F.sum("s_v").over(whole), F.lit(0.0)).alias("whole_v"),
+    # Seconds are grouped in buckets of one span; each bucket also holds the previous
+    # bucket's seconds as context, which is all a span-long frame can reach.
+    bucket = F.floor(F.col("second") / F.lit(span_seconds))
+    own_seconds = per_second.select("*", bucket.alias("bucket"), F.lit(False).alias("is_context"))
+    context_seconds = per_second.select("*", (bucket + 1).alias("bucket"), F.lit(True).alias("is_context"))
+    whole = Window.partitionBy("sensor_id", "bucket").orderBy("second").rangeBetween(-(span_seconds - 1), -1)
+    whole_seconds = (
+        own_seconds.unionByName(context_seconds)
+        .select(
+            "sensor_id",
+            "second",
+            "is_context",
+            F.coalesce(F.sum("s_n").over(whole), F.lit(0)).alias("whole_n"),
+            F.coalesce(F.sum("s_v").over(whole), F.lit(0.0)).alias("whole_v"),
+        )
+        .where(~F.col("is_context"))
+        .drop("is_context")
     )
     own = rows.select(
         "sensor_id", "second", "micros", "reading_id", "event_time", "value",
@@ -156,13 +169,13 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
     )
     in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
     upto = in_second.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    bucket = Window.partitionBy("sensor_id", "second")
+    whole_second = Window.partitionBy("sensor_id", "second")
     scanned = own.unionByName(context).select(
         "*",
         F.sum("own_n").over(upto).alias("upto_n"),
         F.sum("own_v").over(upto).alias("upto_v"),
-        (F.sum("ctx_n").over(bucket) - F.sum("ctx_n").over(upto)).alias("tail_n"),
-        (F.sum("ctx_v").over(bucket) - F.sum("ctx_v").over(upto)).alias("tail_v"),
+        (F.sum("ctx_n").over(whole_second) - F.sum("ctx_n").over(upto)).alias("tail_n"),
+        (F.sum("ctx_v").over(whole_second) - F.sum("ctx_v").over(upto)).alias("tail_v"),
     ).where(~F.col("is_context"))
     result = scanned.join(whole_seconds, ["sensor_id", "second"], "left")
     count = (F.col("upto_n") + F.col("tail_n") + F.coalesce("whole_n", F.lit(0))).cast("long")
@@ -181,6 +194,48 @@ def _with_carry(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return rows.join(summary, ["sensor_id", "second"], "left")
 
 
+SECONDS_PER_BUCKET = 3600
+
+
+def _sum_before(per_second: DataFrame, value: str, out: str) -> DataFrame:
+    """Per (sensor_id, second): the sum of ``value`` over the sensor's earlier seconds.
+
+    Two levels, so that no window holds more than one sensor-hour of seconds
+    or one sensor's hours: the total of earlier hours plus the total of
+    earlier seconds in the same hour.
+    """
+    hourly = per_second.withColumn("bucket", F.floor(F.col("second") / SECONDS_PER_BUCKET))
+    per_bucket = hourly.groupBy("sensor_id", "bucket").agg(F.sum(value).alias("bucket_total"))
+    earlier_buckets = Window.partitionBy("sensor_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before_bucket = per_bucket.select(
+        "sensor_id", "bucket", F.coalesce(F.sum("bucket_total").over(earlier_buckets), F.lit(0)).alias("before_bucket")
+    )
+    earlier_seconds = Window.partitionBy("sensor_id", "bucket").orderBy("second").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = hourly.select(
+        "sensor_id", "bucket", "second", F.coalesce(F.sum(value).over(earlier_seconds), F.lit(0)).alias("within")
+    )
+    return within.join(before_bucket, ["sensor_id", "bucket"]).select(
+        "sensor_id", "second", (F.col("before_bucket") + F.col("within")).alias(out)
+    )
+
+
+def _last_before(per_second: DataFrame, value: str, out: str) -> DataFrame:
+    """Per (sensor_id, second): ``value`` of the sensor's previous second with data (two levels)."""
+    hourly = per_second.withColumn("bucket", F.floor(F.col("second") / SECONDS_PER_BUCKET))
+    per_bucket = hourly.groupBy("sensor_id", "bucket").agg(F.max(F.struct("second", value)).alias("last"))
+    by_bucket = Window.partitionBy("sensor_id").orderBy("bucket")
+    before_bucket = per_bucket.select(
+        "sensor_id", "bucket", F.lag(F.col("last")[value]).over(by_bucket).alias("before_bucket")
+    )
+    by_second = Window.partitionBy("sensor_id", "bucket").orderBy("second")
+    within = hourly.select("sensor_id", "bucket", "second", F.lag(value).over(by_second).alias("within"))
+    return within.join(before_bucket, ["sensor_id", "bucket"]).select(
+        "sensor_id", "second", F.coalesce(F.col("within"), F.col("before_bucket")).alias(out)
+    )
+
+
 def temperature_excursions(
     readings: DataFrame, sensors: DataFrame, threshold: float = 8.0
 ) -> DataFrame:
@@ -208,12 +263,7 @@ def temperature_excursions(
     per_second = rows.groupBy("sensor_id", "second").agg(
         F.count_if(~F.col("above")).alias("n_below")
     )
-    earlier = Window.partitionBy("sensor_id").orderBy("second").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = per_second.select(
-        "sensor_id", "second", F.coalesce(F.sum("n_below").over(earlier), F.lit(0)).alias("below_before")
-    )
+    carry = _sum_before(per_second, "n_below", "below_before")
     in_second = Window.partitionBy("sensor_id", "second").orderBy(
         "event_time", "reading_id", "value"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -238,10 +288,7 @@ def reporting_gaps(readings: DataFrame, gap_micros: int = 20 * MICROS_PER_MINUTE
         .withColumn("second", F.floor(F.col("micros") / F.lit(MICROS_PER_SECOND)).cast("long"))
     )
     per_second = times.groupBy("sensor_id", "second").agg(F.max("micros").alias("last_micros"))
-    by_second = Window.partitionBy("sensor_id").orderBy("second")
-    carry = per_second.select(
-        "sensor_id", "second", F.lag("last_micros").over(by_second).alias("carried_micros")
-    )
+    carry = _last_before(per_second, "last_micros", "carried_micros")
     in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
     local = times.withColumn("local_prev", F.lag("micros").over(in_second))
     linked = _with_carry(local, carry).withColumn(
