@@ -32,3 +32,11 @@ def test_hourly_plan_preaggregates_per_sensor_hour(spark, sf001, capsys):
     plan = _plan(analytics.hourly_max_temperature_by_location(spark, sf001), capsys)
     assert "ReadSchema: struct<sensor_id:string,timestamp:string,value:double>" in plan
     assert plan.count("partial_max") >= 2
+
+
+def test_command_line_finds_every_job_module():
+    from frostline.__main__ import find_job
+
+    assert find_job("max_temperature_by_location").__name__ == "max_temperature_by_location"
+    assert find_job("stream_dedup_readings").__module__ == "frostline.jobs.streams"
+    assert find_job("generate_readings").__module__ == "frostline.jobs.primitives"
