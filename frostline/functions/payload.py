@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from frostline.schema import READING_COLUMNS, READING_SCHEMA
 
 CORRUPT = "_corrupt_record"
-_CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+# Strict JSON apart from NaN and infinities: no single-quoted strings.
+_CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 _TYPED_SCHEMA = T.StructType(READING_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
 # Parsing against no fields at all flags only malformed text, never a field of the wrong type.
 _SHAPE_SCHEMA = T.StructType([T.StructField(CORRUPT, T.StringType())])

@@ -107,6 +107,7 @@ ODD_PAYLOADS = [
     b'{"unit":"\\u00b0C"}', b'{"reading_id":"a\xff","value":3}', b'{"reading_id":"x"} junk',
     b'{"value":"NaN"}', b'  {"reading_id":"sp"}  ', b'{"x":{"y":[1,{"z":NaN}]}}', b"[]", b"true",
     b'{"reading_id":"a","reading_id":"b"}', b'{"sensor_id":null,"value":-0.5e1}',
+    b"{'reading_id':'a'}", b'\xef\xbb\xbf{"reading_id":"bom"}', b"   ", b'{"value":true}',
 ]
 
 
