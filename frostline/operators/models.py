@@ -20,6 +20,7 @@ from frostline.functions.timeparse import MICROS_PER_HOUR, utc_day, utc_hour
 from frostline.operators.flagship import temperature_sensors
 from frostline.operators.series import hourly_max_temperature_by_location, timed
 from frostline.schema import CELSIUS, HUMIDITY, RELATIVE_HUMIDITY, TEMPERATURE
+from frostline.session import storage_root
 
 MIN_READINGS = 5
 FEATURES = ["p10", "p50", "p90", "share_celsius", "share_humidity_unit"]
@@ -94,7 +95,9 @@ def classify_sensor_types(
     features = sensor_features(readings).where(F.col("n_values") >= MIN_READINGS).join(
         registered, "sensor_id", "left_semi"
     )
-    labelled = features.join(sensor_labels(sensors), "sensor_id", "left")
+    # One row per sensor, used for training, scoring and metrics: computed once.
+    storage_root(readings.sparkSession)
+    labelled = features.join(sensor_labels(sensors), "sensor_id", "left").checkpoint()
     training = labelled.where(F.col("label").isNotNull() & ~is_held_out(F.col("sensor_id")))
     model = train_type_classifier(training)
     if model_path:
@@ -138,6 +141,9 @@ def daily_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """k-means over the 24-hour profiles: ``sensor_id, cluster`` and the profile's mean level."""
     hours = [f"h{h:02d}" for h in range(24)]
+    # One row per sensor; k-means passes over it many times, so it is computed once.
+    storage_root(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     assembled = VectorAssembler(inputCols=hours, outputCol="features").transform(profiles)
     n = profiles.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.operators.flagship import temperature_readings
+from frostline.session import storage_root
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -89,8 +90,13 @@ def heavy_hitter_sensors(
     summaries = readings.select("sensor_id").mapInPandas(
         _misra_gries(counters), "sensor_id string, counter long, rows long"
     )
-    merged = summaries.groupBy("sensor_id").agg(
-        F.sum("counter").alias("est_count"), F.sum("rows").alias("rows")
+    # The merged summaries (at most counters + 1 rows per input partition) are
+    # checkpointed, so the total below reads them instead of repeating the pass.
+    storage_root(readings.sparkSession)
+    merged = (
+        summaries.groupBy("sensor_id")
+        .agg(F.sum("counter").alias("est_count"), F.sum("rows").alias("rows"))
+        .checkpoint()
     )
     total = merged.select(F.sum("rows")).scalar()
     threshold = total * F.lit(share * 0.75)
