@@ -192,8 +192,11 @@ def forecast_hourly_max(readings: DataFrame, sensors: DataFrame, history_days: i
     last ``history_days`` days of that hour's maximum (NaN maxima skipped),
     projected onto the 24 hours after the location's last well-observed day.
     """
-    hourly = hourly_max_temperature_by_location(readings, sensors).where(
-        F.col("max_temperature").isNotNull() & ~F.isnan("max_temperature")
+    storage_root(readings.sparkSession)
+    hourly = (
+        hourly_max_temperature_by_location(readings, sensors)
+        .where(F.col("max_temperature").isNotNull() & ~F.isnan("max_temperature"))
+        .checkpoint()
     )
     # The base day is the latest day with at least half of its hours observed, so a
     # stray clock-error reading far in the future does not move the horizon.

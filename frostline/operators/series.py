@@ -137,11 +137,16 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
     # Seconds are grouped in buckets of one span; each bucket also holds the previous
     # bucket's seconds as context, which is all a span-long frame can reach.
     bucket = F.floor(F.col("second") / F.lit(span_seconds))
-    own_seconds = per_second.select("*", bucket.alias("bucket"), F.lit(False).alias("is_context"))
-    context_seconds = per_second.select("*", (bucket + 1).alias("bucket"), F.lit(True).alias("is_context"))
+    placed = F.explode(
+        F.array(
+            F.struct(bucket.alias("bucket"), F.lit(False).alias("is_context")),
+            F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("is_context")),
+        )
+    ).alias("p")
     whole = Window.partitionBy("sensor_id", "bucket").orderBy("second").rangeBetween(-(span_seconds - 1), -1)
     whole_seconds = (
-        own_seconds.unionByName(context_seconds)
+        per_second.select("*", placed)
+        .select("sensor_id", "second", "s_n", "s_v", "p.*")
         .select(
             "sensor_id",
             "second",
@@ -152,25 +157,34 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
         .where(~F.col("is_context"))
         .drop("is_context")
     )
-    own = rows.select(
-        "sensor_id", "second", "micros", "reading_id", "event_time", "value",
-        F.col("n").alias("own_n"), F.col("v").alias("own_v"),
-        F.lit(0).alias("ctx_n"), F.lit(0.0).alias("ctx_v"), F.lit(False).alias("is_context"),
+    # Each reading becomes two records in one pass: itself, and its shifted context copy.
+    own = F.struct(
+        F.col("second").alias("second"),
+        F.col("micros").alias("micros"),
+        F.col("n").alias("own_n"),
+        F.col("v").alias("own_v"),
+        F.lit(0).alias("ctx_n"),
+        F.lit(0.0).alias("ctx_v"),
+        F.lit(False).alias("is_context"),
     )
-    context = rows.where(F.col("n") > 0).select(
-        "sensor_id",
+    shifted = F.struct(
         (F.col("second") + F.lit(span_seconds)).alias("second"),
         (F.col("micros") + F.lit(span_micros)).alias("micros"),
-        F.lit(None).cast("string").alias("reading_id"),
-        F.lit(None).cast("timestamp").alias("event_time"),
-        F.lit(None).cast("double").alias("value"),
-        F.lit(0).alias("own_n"), F.lit(0.0).alias("own_v"),
-        F.col("n").alias("ctx_n"), F.col("v").alias("ctx_v"), F.lit(True).alias("is_context"),
+        F.lit(0).alias("own_n"),
+        F.lit(0.0).alias("own_v"),
+        F.col("n").alias("ctx_n"),
+        F.col("v").alias("ctx_v"),
+        F.lit(True).alias("is_context"),
+    )
+    both = (
+        rows.select("sensor_id", "reading_id", "event_time", "value", F.explode(F.array(own, shifted)).alias("r"))
+        .select("sensor_id", "reading_id", "event_time", "value", "r.*")
+        .where(~F.col("is_context") | (F.col("ctx_n") > 0))
     )
     in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
     upto = in_second.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole_second = Window.partitionBy("sensor_id", "second")
-    scanned = own.unionByName(context).select(
+    scanned = both.select(
         "*",
         F.sum("own_n").over(upto).alias("upto_n"),
         F.sum("own_v").over(upto).alias("upto_v"),
