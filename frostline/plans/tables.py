@@ -65,6 +65,43 @@ def materialize(
     return spark.table(target)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+
+
+def store_split(
+    df: DataFrame,
+    label: str,
+    folder: str,
+    tables: dict[str, tuple[str, list[str], str | None]],
+    database: str | None = None,
+) -> dict[str, DataFrame]:
+    """Store the rows of ``df`` in several tables with one pass over ``df``.
+
+    ``label`` is a string column naming, for each row, the part it belongs
+    to; ``tables`` maps each part to (table name, columns, comment). The rows
+    are written once into ``folder`` (a new location), partitioned by the
+    label, and each table is created over its part's folder with its own
+    columns. A part without rows still gets an empty table.
+    """
+    if df.isStreaming:
+        raise ValueError("a split store needs a batch query, not a stream")
+    spark = df.sparkSession
+    df.write.mode("errorifexists").partitionBy(label).parquet(folder)
+    stored = {}
+    for part, (table, columns, comment) in tables.items():
+        path = f"{folder.rstrip('/')}/{label}={part}"
+        _make_folder(spark, path)
+        name = qualified(database, table)
+        schema = df.select(*columns).schema
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        set_comment(spark, name, comment)
+        stored[part] = spark.table(name)
+    return stored
+
+
 def create_table_as(
     spark: SparkSession, table: str, query: str, database: str | None = None, comment: str | None = None
 ) -> DataFrame:

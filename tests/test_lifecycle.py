@@ -250,3 +250,18 @@ def test_rerun_without_new_input(spark, sf001):
 def test_unique_workspaces(spark):
     a, b = new_workspace(spark, "x"), new_workspace(spark, "x")
     assert a.root != b.root and a.database != b.database
+
+
+def test_store_split_makes_every_part_a_table(spark):
+    ws = new_workspace(spark, "split")
+    df = _readings(spark, range(4)).withColumn("part", F.lit("kept"))
+    stored = tables.store_split(
+        df,
+        "part",
+        ws.path("split"),
+        {"kept": ("kept_rows", ["reading_id", "value"], "kept"), "dropped": ("dropped_rows", ["reading_id"], None)},
+        ws.database,
+    )
+    assert stored["kept"].columns == ["reading_id", "value"] and stored["kept"].count() == 4
+    assert stored["dropped"].count() == 0
+    assert spark.catalog.getTable(ws.table("kept_rows")).description == "kept"
