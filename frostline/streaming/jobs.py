@@ -285,6 +285,8 @@ def ingest_with_quarantine(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # One micro-batch feeds two writes; keep it for the second instead of re-reading it.
+        batch = batch.persist()
         good = batch.where(F.col("reason").isNull()).select(*decoded_columns(F.col("value")))
         bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
         for df, target in ((good, readings_target), (bad, quarantine_target)):
@@ -299,6 +301,7 @@ def ingest_with_quarantine(
                 )
             finally:
                 session.catalog.dropTempView(view)
+        batch.unpersist()
 
     query = (
         messages.writeStream.option("checkpointLocation", checkpoint)
