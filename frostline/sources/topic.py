@@ -138,14 +138,16 @@ def publish(readings: DataFrame, topic: Topic) -> None:
         next_offset[target] = start + n
     if not base:
         return
-    targets = F.create_map(*[x for p, (t, _) in base.items() for x in (F.lit(p), F.lit(t))])
-    starts = F.create_map(*[x for p, (_, s) in base.items() for x in (F.lit(p), F.lit(s))])
-    messages = staged.select(
+    # One row per input partition: where its messages go and their first offset.
+    placement = spark.createDataFrame(
+        [(p, t, s) for p, (t, s) in base.items()], "source_part int, target int, first_offset long"
+    )
+    messages = staged.join(placement, "source_part").select(
         F.lit(None).cast("binary").alias("key"),
         "value",
         F.lit(topic.name).alias("topic"),
-        F.element_at(targets, F.col("source_part")).cast("int").alias("partition"),
-        (F.element_at(starts, F.col("source_part")) + F.col("index")).cast("long").alias("offset"),
+        F.col("target").alias("partition"),
+        (F.col("first_offset") + F.col("index")).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
