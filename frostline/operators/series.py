@@ -294,12 +294,16 @@ def temperature_excursions(
 
 
 def reporting_gaps(readings: DataFrame, gap_micros: int = 20 * MICROS_PER_MINUTE) -> DataFrame:
-    """Pairs of neighbouring distinct reading times of a sensor more than ``gap`` apart."""
-    times = (
-        timed(readings)
-        .select("sensor_id", F.unix_micros("event_time").alias("micros"))
-        .distinct()
-        .withColumn("second", F.floor(F.col("micros") / F.lit(MICROS_PER_SECOND)).cast("long"))
+    """Pairs of neighbouring distinct reading times of a sensor more than ``gap`` apart.
+
+    Repeated times need no deduplication: within a second the previous time
+    of a repeat is the same time, a gap of zero, so every real gap is still
+    reported once, and the rows cross one shuffle instead of two.
+    """
+    times = timed(readings).select(
+        "sensor_id",
+        F.unix_micros("event_time").alias("micros"),
+        epoch_second(F.col("event_time")).alias("second"),
     )
     per_second = times.groupBy("sensor_id", "second").agg(F.max("micros").alias("last_micros"))
     carry = _last_before(per_second, "last_micros", "carried_micros")
