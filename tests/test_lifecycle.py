@@ -166,9 +166,10 @@ def test_publish_appends_and_round_trips(spark, sf001):
     ws = new_workspace(spark, "pub")
     topic = topics.FolderTopic(path=ws.path("topic"), partitions=3)
     readings = inputs.readings(spark, sf001)
-    topics.publish(readings, topic)
+    topics.publish(readings.repartition(5), topic)
     topics.publish(readings.limit(10), topic)
     messages = topics.read_batch(spark, topic)
+    assert messages.select("partition").distinct().count() == 3
     assert messages.count() == readings.count() + 10
     assert messages.where(F.col("key").isNotNull()).count() == 0
     offsets = messages.groupBy("partition").agg(
