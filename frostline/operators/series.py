@@ -274,14 +274,14 @@ def temperature_excursions(
             (F.col("value") > F.lit(threshold)).alias("above"),
         )
     )
-    per_second = rows.groupBy("sensor_id", "second").agg(
-        F.count_if(~F.col("above")).alias("n_below")
-    )
-    carry = _sum_before(per_second, "n_below", "below_before")
     in_second = Window.partitionBy("sensor_id", "second").orderBy(
         "event_time", "reading_id", "value"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.withColumn("local_below", F.sum(F.when(F.col("above"), 0).otherwise(1)).over(in_second))
+    # The windowed rows are already partitioned by (sensor_id, second): summarizing them
+    # needs no new shuffle, and the readings are read once for both uses.
+    per_second = local.groupBy("sensor_id", "second").agg(F.count_if(~F.col("above")).alias("n_below"))
+    carry = _sum_before(per_second, "n_below", "below_before")
     runs = _with_carry(local.where("above"), carry).withColumn(
         "run", F.col("below_before") + F.col("local_below")
     )
@@ -305,10 +305,10 @@ def reporting_gaps(readings: DataFrame, gap_micros: int = 20 * MICROS_PER_MINUTE
         F.unix_micros("event_time").alias("micros"),
         epoch_second(F.col("event_time")).alias("second"),
     )
-    per_second = times.groupBy("sensor_id", "second").agg(F.max("micros").alias("last_micros"))
-    carry = _last_before(per_second, "last_micros", "carried_micros")
     in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
     local = times.withColumn("local_prev", F.lag("micros").over(in_second))
+    per_second = local.groupBy("sensor_id", "second").agg(F.max("micros").alias("last_micros"))
+    carry = _last_before(per_second, "last_micros", "carried_micros")
     linked = _with_carry(local, carry).withColumn(
         "prev", F.coalesce(F.col("local_prev"), F.col("carried_micros"))
     )
