@@ -26,8 +26,9 @@ def build_session(
     """Create or get a session with the settings the jobs assume.
 
     UTC session time, adaptive execution with skew-join splitting, no web UI,
-    and the RocksDB state store so that streaming state lives on disk rather
-    than on the JVM heap. Explicit ``extra`` settings win.
+    the RocksDB state store so that streaming state lives on disk rather than
+    on the JVM heap, and Spark's own clean-up of checkpoint files once nothing
+    references them. Explicit ``extra`` settings win.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +42,7 @@ def build_session(
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
