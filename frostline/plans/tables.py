@@ -65,12 +65,6 @@ def materialize(
     return spark.table(target)
 
 
-def _make_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
-
-
 def store_split(
     df: DataFrame,
     label: str,
@@ -93,9 +87,10 @@ def store_split(
     stored = {}
     for part, (table, columns, comment) in tables.items():
         path = f"{folder.rstrip('/')}/{label}={part}"
-        _make_folder(spark, path)
-        name = qualified(database, table)
         schema = df.select(*columns).schema
+        # Appending no rows creates the part's folder when the part had none.
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        name = qualified(database, table)
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
         set_comment(spark, name, comment)
         stored[part] = spark.table(name)
