@@ -247,3 +247,48 @@ def test_completeness_matches_brute_force(spark, odd_dir):
             expected.append((sid, day, n, n / 144))
     got = spark_rows(series.reporting_completeness(tables.readings(spark, d), tables.sensors(spark, d)))
     assert_same_rows(got, expected)
+
+
+def _hot_sensor_rows():
+    """Made-up readings: one hot sensor with bursts inside single seconds and across hour edges."""
+    rows, base = [], dt.datetime(2024, 1, 15, 0, 59, 59)
+    for i in range(120):
+        t = base + dt.timedelta(microseconds=i * 8_000)  # 120 readings within about one second
+        rows.append((f"h{i:03d}", "hot", t.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), 7.0 + (i % 5), "°C"))
+    for i in range(40):
+        t = base + dt.timedelta(minutes=30 * i, seconds=i)
+        value = None if i % 11 == 0 else (float("nan") if i % 13 == 0 else 6.0 + (i % 4))
+        rows.append((f"m{i:03d}", "hot", t.strftime("%Y-%m-%dT%H:%M:%SZ"), value, "°C"))
+        rows.append((f"c{i:03d}", "cold", t.strftime("%Y-%m-%dT%H:%M:%SZ"), 9.5, "°C"))
+    rows.append(("dup", "hot", "2024-01-15T03:00:00Z", 9.0, "°C"))
+    rows.append(("dup", "hot", "2024-01-15T03:00:00Z", 9.0, "°C"))
+    return rows
+
+
+def test_series_under_skew_match_brute_force(spark):
+    rows = _hot_sensor_rows()
+    readings = spark.createDataFrame(rows, "reading_id string, sensor_id string, timestamp string, value double, unit string")
+    sensors = spark.createDataFrame([("hot", "A", "temperature"), ("cold", "B", "temperature")], "sensor_id string, location string, sensor_type string")
+    dicts = [dict(zip(["reading_id", "sensor_id", "timestamp", "value", "unit"], r)) for r in rows]
+    for d in dicts:
+        d["event_time"] = parse_time(d["timestamp"])
+    hour = dt.timedelta(hours=1)
+    expected_rolling = []
+    for sid, rs in group(dicts, lambda r: r["sensor_id"]).items():
+        finite = [(r["event_time"], r["value"]) for r in rs if is_finite(r["value"])]
+        for r in rs:
+            vals = [v for (e, v) in finite if r["event_time"] - hour < e <= r["event_time"]]
+            expected_rolling.append((r["reading_id"], sid, r["event_time"], r["value"], len(vals), sum(vals) / len(vals) if vals else None))
+    assert_same_rows(spark_rows(series.rolling_mean_per_sensor(readings)), expected_rolling, digits=7)
+    sensor_rows = [{"sensor_id": "hot", "sensor_type": "temperature"}, {"sensor_id": "cold", "sensor_type": "temperature"}]
+    assert_same_rows(
+        spark_rows(series.temperature_excursions(readings, sensors)),
+        _excursions_brute([dict(d) for d in dicts], sensor_rows),
+    )
+    expected_gaps = []
+    for sid, rs in group(dicts, lambda r: r["sensor_id"]).items():
+        times = sorted({r["event_time"] for r in rs})
+        for a, b in zip(times, times[1:]):
+            if b - a > dt.timedelta(minutes=20):
+                expected_gaps.append((sid, a, b, int((b - a).total_seconds() // 1)))
+    assert_same_rows(spark_rows(series.reporting_gaps(readings)), expected_gaps)
