@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from frostline.schema import TEMPERATURE
 
-# Reference SQL over views named readings and sensors (runs on Spark SQL and DuckDB).
+# The same rule in SQL over views named readings and sensors (runs on Spark SQL and DuckDB).
 MAX_TEMPERATURE_BY_LOCATION_SQL = """
 SELECT s.location, MAX(r.value) AS max_temperature
 FROM readings r
