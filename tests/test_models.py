@@ -60,3 +60,50 @@ def test_forecast_covers_next_day(spark, sf001):
         assert len(hours) == len(set(hours)) <= 24
         assert hours[-1] - hours[0] <= dt.timedelta(hours=23)
         assert all(1 <= r.n_days <= 7 for r in rows)
+
+
+def _hourly_rows(sensor, days, shape):
+    """Made-up hourly readings whose value follows ``shape(hour)`` every day."""
+    rows = []
+    for day in range(days):
+        for hour in range(24):
+            t = dt.datetime(2024, 1, 15 + day, hour, 0, 0)
+            rows.append((f"{sensor}-{day}-{hour}", sensor, t.strftime("%Y-%m-%dT%H:%M:%SZ"), shape(hour), "°C"))
+    return rows
+
+
+SCHEMA = "reading_id string, sensor_id string, timestamp string, value double, unit string"
+
+
+def test_clusters_separate_distinct_daily_shapes(spark):
+    def warm_noon(h):
+        return 2.0 + (6.0 if 10 <= h <= 16 else 0.0)
+
+    def flat(h):
+        return -3.0
+
+    rows = []
+    for i in range(3):
+        rows += _hourly_rows(f"w{i}", 2, lambda h, i=i: warm_noon(h) + 0.01 * i)
+        rows += _hourly_rows(f"f{i}", 2, lambda h, i=i: flat(h) + 0.01 * i)
+    readings = spark.createDataFrame(rows, SCHEMA)
+    sensors = spark.createDataFrame(
+        [(f"{k}{i}", "A", "temperature") for k in "wf" for i in range(3)], "sensor_id string, location string, sensor_type string"
+    )
+    got = {r.sensor_id: r.cluster for r in models.cluster_profiles(models.daily_profiles(readings, sensors), k=2).collect()}
+    assert len({got[f"w{i}"] for i in range(3)}) == 1
+    assert len({got[f"f{i}"] for i in range(3)}) == 1
+    assert got["w0"] != got["f0"]
+
+
+def test_forecast_repeats_a_stable_daily_pattern(spark):
+    def shape(h):
+        return round(1.0 + 0.25 * h, 2)
+
+    readings = spark.createDataFrame(_hourly_rows("s1", 7, shape), SCHEMA)
+    sensors = spark.createDataFrame([("s1", "A", "temperature")], "sensor_id string, location string, sensor_type string")
+    got = models.forecast_hourly_max(readings, sensors).collect()
+    assert len(got) == 24
+    for r in got:
+        assert r.forecast_hour.date() == dt.date(2024, 1, 22)
+        assert r.forecast_max == shape(r.forecast_hour.hour) and r.n_days == 7
