@@ -107,3 +107,12 @@ def test_forecast_repeats_a_stable_daily_pattern(spark):
     for r in got:
         assert r.forecast_hour.date() == dt.date(2024, 1, 22)
         assert r.forecast_max == shape(r.forecast_hour.hour) and r.n_days == 7
+
+
+def test_anomaly_scores_flag_planted_faults(spark, sf001):
+    scored = jobs.reading_anomaly_scores(spark, sf001)
+    faults = scored.where(F.col("value").isin(85.0, -127.0, 9999.99, -273.15))
+    assert faults.count() > 0
+    assert faults.where(~F.col("is_anomaly")).count() == 0
+    normal = scored.where(F.col("value").between(-5.0, 10.0) | F.col("value").between(30.0, 70.0))
+    assert normal.where(F.col("is_anomaly")).count() <= 0.01 * normal.count()
