@@ -101,13 +101,8 @@ def join_using(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_on(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same join written in SQL with aliases and an explicit condition."""
-    tables.readings(spark, data_dir).createOrReplaceTempView("readings_input")
-    tables.sensors(spark, data_dir).createOrReplaceTempView("sensors_input")
-    return spark.sql(
-        JOIN_ON_SQL.replace("FROM readings r", "FROM readings_input r").replace(
-            "JOIN sensors s", "JOIN sensors_input s"
-        )
-    )
+    query = JOIN_ON_SQL.replace("FROM readings r", "FROM {readings} r").replace("JOIN sensors s", "JOIN {sensors} s")
+    return spark.sql(query, readings=tables.readings(spark, data_dir), sensors=tables.sensors(spark, data_dir))
 
 
 def grouped_max(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,30 +192,25 @@ def maintain_aggregate_sql(
     """
     target = qualified(database, FACT_WAREHOUSE_TEMPERATURE)
     checkpoint = _aggregate_checkpoint(spark, target, storage, full_refresh)
-    view = f"fact_readings_stream_{uuid.uuid4().hex[:8]}"
-    spark.readStream.table(qualified(database, FACT_READINGS)).createOrReplaceTempView(view)
-    try:
-        result = spark.sql(
-            WAREHOUSE_TEMPERATURE_SQL.format(readings=view, sensors=qualified(database, DIM_SENSORS))
+    # The readings stream is passed to the SQL text as a DataFrame argument.
+    query_text = WAREHOUSE_TEMPERATURE_SQL.format(readings="{readings}", sensors=qualified(database, DIM_SENSORS))
+    result = spark.sql(query_text, readings=spark.readStream.table(qualified(database, FACT_READINGS)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        materialize(batch, FACT_WAREHOUSE_TEMPERATURE, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE)
+        spark.sql(
+            f"ALTER TABLE {target} SET TBLPROPERTIES "
+            f"({sql_string(CHECKPOINT_PROPERTY)} = {sql_string(checkpoint)})"
         )
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            materialize(batch, FACT_WAREHOUSE_TEMPERATURE, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE)
-            spark.sql(
-                f"ALTER TABLE {target} SET TBLPROPERTIES "
-                f"({sql_string(CHECKPOINT_PROPERTY)} = {sql_string(checkpoint)})"
-            )
-
-        query = (
-            result.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(store)
-            .trigger(availableNow=True)
-            .start()
-        )
-        run_to_completion(query)
-    finally:
-        spark.catalog.dropTempView(view)
+    query = (
+        result.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(store)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
     if not table_exists(spark, target):
         materialize(
             spark.createDataFrame([], "location string, max_temperature double"),
