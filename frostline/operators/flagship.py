@@ -66,8 +66,8 @@ def max_temperature_by_location(readings: DataFrame, sensors: DataFrame) -> Data
     return placed.groupBy("location").agg(F.max("sensor_max").alias("max_temperature"))
 
 
-def max_temperature_by_location_sql(spark, readings_view: str, sensors_view: str) -> DataFrame:
-    """The same result through Spark SQL over two registered views."""
-    query = MAX_TEMPERATURE_BY_LOCATION_SQL.replace("FROM readings r", f"FROM {readings_view} r")
-    query = query.replace("JOIN sensors s", f"JOIN {sensors_view} s")
-    return spark.sql(query)
+def max_temperature_by_location_sql(spark, readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The same result through Spark SQL, with the two inputs passed as DataFrames."""
+    query = MAX_TEMPERATURE_BY_LOCATION_SQL.replace("FROM readings r", "FROM {readings} r")
+    query = query.replace("JOIN sensors s", "JOIN {sensors} s")
+    return spark.sql(query, readings=readings, sensors=sensors)

@@ -21,9 +21,9 @@ def test_flagship_matches_sql(spark, scale):
 
 
 def test_flagship_sql_form_agrees(spark, sf001):
-    tables.readings(spark, sf001).createOrReplaceTempView("r_view")
-    tables.sensors(spark, sf001).createOrReplaceTempView("s_view")
-    via_sql = flagship.max_temperature_by_location_sql(spark, "r_view", "s_view")
+    via_sql = flagship.max_temperature_by_location_sql(
+        spark, tables.readings(spark, sf001), tables.sensors(spark, sf001)
+    )
     assert_same_rows(
         spark_rows(via_sql), spark_rows(analytics.max_temperature_by_location(spark, sf001))
     )
