@@ -3,7 +3,8 @@
 * A **materialized view** stores a batch result; each refresh replaces all of
   its rows. The new content is written to a staging table first and swapped in
   by drop-and-rename, so a failed rebuild leaves the previous table readable
-  and readers never see a half-written table. The comment is set on the
+  and readers never see a half-written table (between the drop and the rename
+  the name briefly resolves to no table at all). The comment is set on the
   staging table, so it survives the swap.
 * A **streaming table** appends what a streaming query reads. Its progress
   lives in a checkpoint folder that is recorded in the table's properties, so
