@@ -98,7 +98,8 @@ def utc_hour(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of ``ts``, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int"))
+    days = F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def epoch_second(ts: Column) -> Column:

@@ -101,7 +101,8 @@ def join_using(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_on(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same join written in SQL with aliases and an explicit condition."""
-    query = JOIN_ON_SQL.replace("FROM readings r", "FROM {readings} r").replace("JOIN sensors s", "JOIN {sensors} s")
+    query = JOIN_ON_SQL.replace("FROM readings r", "FROM {readings} r")
+    query = query.replace("JOIN sensors s", "JOIN {sensors} s")
     return spark.sql(query, readings=tables.readings(spark, data_dir), sensors=tables.sensors(spark, data_dir))
 
 

@@ -61,7 +61,9 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_dated_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings landed in a folder partitioned by measurement day."""
     ws = new_workspace(spark, "stream-dated")
-    return streaming.to_dated_folder(spark, reading_topic(data_dir), ws.path("readings_by_day"), ws.path("checkpoint"))
+    return streaming.to_dated_folder(
+        spark, reading_topic(data_dir), ws.path("readings_by_day"), ws.path("checkpoint")
+    )
 
 
 def stream_consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,8 @@ def generate_readings(
 GENERATE_READINGS_SQL = """
 WITH reg AS (
   SELECT sensor_id, MIN(sensor_type) AS sensor_type,
-         COALESCE(CAST(TRY_CAST(regexp_extract(sensor_id, '^sensor-([0-9]+)$', 1) AS BIGINT) AS VARCHAR), sensor_id) AS k
+         COALESCE(CAST(TRY_CAST(regexp_extract(sensor_id, '^sensor-([0-9]+)$', 1) AS BIGINT) AS VARCHAR),
+                  sensor_id) AS k
   FROM sensors GROUP BY sensor_id
 ),
 ticks AS (SELECT * FROM range(0, 1008) t(tick)),

@@ -222,7 +222,9 @@ def _sum_before(per_second: DataFrame, value: str, out: str) -> DataFrame:
     per_bucket = hourly.groupBy("sensor_id", "bucket").agg(F.sum(value).alias("bucket_total"))
     earlier_buckets = Window.partitionBy("sensor_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before_bucket = per_bucket.select(
-        "sensor_id", "bucket", F.coalesce(F.sum("bucket_total").over(earlier_buckets), F.lit(0)).alias("before_bucket")
+        "sensor_id",
+        "bucket",
+        F.coalesce(F.sum("bucket_total").over(earlier_buckets), F.lit(0)).alias("before_bucket"),
     )
     earlier_seconds = Window.partitionBy("sensor_id", "bucket").orderBy("second").rowsBetween(
         Window.unboundedPreceding, -1

@@ -151,7 +151,8 @@ def _latest_rows(df: DataFrame) -> DataFrame:
     best = df.groupBy("sensor_id").agg(
         F.max(F.struct("event_time", "reading_id", "value", "unit")).alias("best")
     )
-    return best.select("sensor_id", *[F.col(f"best.{c}").alias(c) for c in ("event_time", "reading_id", "value", "unit")])
+    fields = ("event_time", "reading_id", "value", "unit")
+    return best.select("sensor_id", *[F.col(f"best.{c}").alias(c) for c in fields])
 
 
 def latest_reading_upsert(
