@@ -166,3 +166,16 @@ def test_stream_jobs_with_one_file_per_batch(spark, sf001):
     bad = quality.payload_quarantine(messages)
     assert good.count() + bad.count() == messages.count()
     assert spark.table(ws.table("payload_quarantine")).select("batch").distinct().count() >= 1
+
+
+def test_kafka_topic_is_wired_to_the_kafka_source(spark):
+    from frostline.schema import MESSAGE_SCHEMA
+
+    # A made-up broker address: nothing is contacted before a query starts.
+    topic = topics.KafkaTopic("broker.invalid:9092", "readings", {"maxOffsetsPerTrigger": "1000"})
+    try:
+        stream = topics.read_stream(spark, topic)
+    except Exception as error:
+        assert "kafka" in str(error).lower()
+        return
+    assert [f.name for f in stream.schema.fields] == [f.name for f in MESSAGE_SCHEMA.fields]
