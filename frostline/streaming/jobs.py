@@ -16,9 +16,11 @@ Sinks and their exactly-once story:
   overwrites only its own ``batch`` partition, so a replay replaces, never
   duplicates.
 
-No job uses a watermark that could drop data; state stays bounded by the
-number of keys (locations and hours, sensors, partitions, reading ids) and is
-kept on disk by the RocksDB state store.
+Only :func:`windowed_max_with_watermark` uses a watermark, whose purpose is
+bounded state at the price of dropping very late messages; every other job
+keeps all data, with state bounded by the number of keys (locations and
+hours, sensors, partitions, reading ids) and kept on disk by the RocksDB
+state store.
 """
 
 from __future__ import annotations
