@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline.jobs.workspace import new_workspace
 from frostline.operators import models
@@ -22,9 +23,16 @@ def sensor_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster temperature sensors by their median temperature per hour of day."""
-    profiles = models.daily_profiles(tables.readings(spark, data_dir), tables.sensors(spark, data_dir))
-    return models.cluster_profiles(profiles)
+    """Cluster temperature sensors by their median temperature per hour of day.
+
+    Each sensor comes with the sorted list of locations the registry gives it,
+    so clusters can be read as rooms and probes that behave alike.
+    """
+    sensors = tables.sensors(spark, data_dir)
+    profiles = models.daily_profiles(tables.readings(spark, data_dir), sensors)
+    clusters = models.cluster_profiles(profiles)
+    places = sensors.groupBy("sensor_id").agg(F.array_sort(F.collect_set("location")).alias("locations"))
+    return clusters.join(places, "sensor_id", "left").select("sensor_id", "locations", "cluster", "mean_level")
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,10 @@ def test_anomaly_scores_flag_planted_faults(spark, sf001):
     assert faults.where(~F.col("is_anomaly")).count() == 0
     normal = scored.where(F.col("value").between(-5.0, 10.0) | F.col("value").between(30.0, 70.0))
     assert normal.where(F.col("is_anomaly")).count() <= 0.01 * normal.count()
+
+
+def test_profile_cluster_job_names_locations(spark, sf001):
+    got = jobs.sensor_profile_clusters(spark, sf001)
+    assert got.columns == ["sensor_id", "locations", "cluster", "mean_level"]
+    rows = got.collect()
+    assert rows and all(r.locations is not None for r in rows)
