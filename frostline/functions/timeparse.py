@@ -9,7 +9,7 @@ unless an offset says otherwise:
 * ``YYYY-MM-DDTHH:MM:SS+HH:MM`` or ``-HH:MM`` (converted to UTC)
 
 Anything else (other layouts, surrounding spaces, impossible dates or times,
-second 60, empty text) parses to null. Everything is built from JVM-side
+year 0000, second 60, empty text) parses to null. Everything is built from JVM-side
 expressions, so parsing stays inside whole-stage code generation and does not
 depend on the session time zone.
 """
@@ -70,7 +70,8 @@ def parse_event_time(text: Column) -> Column:
         has_offset, F.timestamp_micros(F.unix_micros(base) - offset_micros)
     ).otherwise(base)
     return F.when(
-        text.rlike(ACCEPTED_LAYOUT) & (_field(text, 18, 2) <= 59) & valid_offset, shifted
+        text.rlike(ACCEPTED_LAYOUT) & (_field(text, 1, 4) >= 1) & (_field(text, 18, 2) <= 59) & valid_offset,
+        shifted,
     )
 
 
@@ -79,6 +80,7 @@ def is_canonical_time(text: Column) -> Column:
     seconds = F.substring(text, 18, 2).try_cast("decimal(8,6)")
     return F.coalesce(
         text.rlike(CANONICAL_LAYOUT)
+        & (_field(text, 1, 4) >= 1)
         & (_field(text, 18, 2) <= 59)
         & _wall_clock(text, seconds).isNotNull(),
         F.lit(False),
