@@ -35,7 +35,10 @@ def parse_time(text):
             if hours > 23 or minutes > 59:
                 return None
             delta = dt.timedelta(hours=hours, minutes=minutes)
-            base = base - delta if g[6] == "+" else base + delta
+            try:
+                base = base - delta if g[6] == "+" else base + delta
+            except OverflowError:
+                return None
         return base
     return None
 
