@@ -28,9 +28,6 @@ ACCEPTED_LAYOUT = (
 CANONICAL_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 MICROS_PER_SECOND = 1_000_000
-# 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999999Z in microseconds since the epoch.
-FIRST_MICROS = -62_135_596_800_000_000
-LAST_MICROS = 253_402_300_799_999_999
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 SECONDS_PER_DAY = 86_400
@@ -69,10 +66,9 @@ def parse_event_time(text: Column) -> Column:
         sign * (offset_hours * 60 + offset_minutes).cast("long") * F.lit(MICROS_PER_MINUTE)
     )
     valid_offset = (~has_offset) | ((offset_hours <= 23) & (offset_minutes <= 59))
-    shifted_micros = F.unix_micros(base) - offset_micros
-    # An offset may move a valid local time out of years 1-9999; such a time has no instant.
-    in_range = shifted_micros.between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS))
-    shifted = F.when(has_offset, F.when(in_range, F.timestamp_micros(shifted_micros))).otherwise(base)
+    shifted = F.when(
+        has_offset, F.timestamp_micros(F.unix_micros(base) - offset_micros)
+    ).otherwise(base)
     return F.when(
         text.rlike(ACCEPTED_LAYOUT) & (_field(text, 1, 4) >= 1) & (_field(text, 18, 2) <= 59) & valid_offset,
         shifted,

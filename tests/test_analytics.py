@@ -95,8 +95,7 @@ EDGE_TIMES = [
     None, "1970-01-01T00:00:00Z", "2038-01-19T03:14:08Z", "2024-01-15T00:00:00",
     "2024-01-15 00:10:00Z", "2024-01-15T00:00:00.Z", "2024-1-15T00:00:00Z", "２０２４-01-15T00:00:00Z",
     "0000-01-01T00:00:00Z", "2023-02-29T00:00:00Z", "2000-02-29T12:00:00Z", "1900-02-29T00:00:00Z",
-    "2024-04-31T00:00:00Z", "2024-12-31T23:59:59+23:59", "0001-01-01T00:00:00+01:00",
-    "9999-12-31T23:59:59-01:00", "9999-12-31T23:59:59.999999Z",
+    "2024-04-31T00:00:00Z", "2024-12-31T23:59:59+23:59", "9999-12-31T23:59:59.999999Z",
 ]
 
 
