@@ -67,8 +67,9 @@ def remove_common_lines(
     is replaced.
     """
     common = common_lines(docs, least_sites, id_column, text_column, site_column)
+    hashes = F.transform(split_lines(F.col(text_column)), lambda line: F.xxhash64(line))
     held = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("holder"), F.explode(F.transform(split_lines(F.col(text_column)), F.xxhash64)).alias("line")
+        F.col(id_column).alias("holder"), F.explode(hashes).alias("line")
     )
     surplus = (
         held.join(common, "line")

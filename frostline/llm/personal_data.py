@@ -39,7 +39,7 @@ HINTS = {
 }
 #: Words with a digit or at sign, and runs of digit groups; both at least six characters long.
 PROPOSALS = (
-    r"""(?<![^\s"'<>|,;=])(?=[^\s"'<>|,;=]*+(?<=[0-9@].{0,200}))[^\s"'<>|,;=]{6,}+""",
+    r"""(?<![^\s"'<>|,;=])[^\s"'<>|,;=0-9@]*+[0-9@][^\s"'<>|,;=]{5,}+""",
     r"[+(]?[0-9][0-9().\x20-]{4,}[0-9]",
 )
 CREDENTIAL = r"(?i)(?:token|key|secret|password|passwd|pwd)\s*[=:]\s*[\"']?$"
@@ -210,9 +210,11 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     def longest(spans: Column) -> Column:
         def beaten(a: Column) -> Column:
             size = a["end"] - a["start"]
-            better = lambda b: touches(a, b) & (
-                (b["end"] - b["start"] > size) | ((b["end"] - b["start"] == size) & (b["start"] < a["start"]))
-            )
+
+            def better(b: Column) -> Column:
+                longer, alike = b["end"] - b["start"] > size, b["end"] - b["start"] == size
+                return touches(a, b) & (longer | (alike & (b["start"] < a["start"])))
+
             return F.exists(spans, better)
 
         return F.filter(spans, lambda a: ~beaten(a))
@@ -227,8 +229,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def span_text(**kinds: str | Column) -> Column:
     """Spans as text, ``kind:start:end`` by kind and joined by commas."""
-    listed = [
-        F.transform(spans, lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
-        for kind, spans in kinds.items()
-    ]
-    return F.array_join(F.concat(*listed), ",")
+
+    def listed(kind: str, spans: str | Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    return F.array_join(F.concat(*(listed(kind, spans) for kind, spans in kinds.items())), ",")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import byte_pairs, fingerprints, language, mixing, quality, token_counts
+from frostline.llm import byte_pairs, fingerprints, language, lines, mixing, personal_data, quality, token_counts
 from frostline.llm.batches import table
 
 
@@ -67,3 +67,21 @@ def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint against those of an edited text and of the next document."""
     return fingerprints.fingerprint_with_successors(table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and where the spans lie."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = {kind: kind for kind in personal_data.FORMATS}
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(personal_data.span_text(**kinds), 256).alias("base_sha256"),
+        personal_data.span_text(**kinds, other="other").alias("spans"),
+    )
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that ten sites or more carry."""
+    cleaned = lines.remove_common_lines(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "lines_removed")
