@@ -82,6 +82,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = store(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
+    state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -92,11 +93,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = joined.select("a", F.col("low").alias("b")).unionByName(
             joined.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         )
-        small = store(small.distinct(), "links")
-        changed = small.exceptAll(links).limit(1).count() or links.exceptAll(small).limit(1).count()
-        links = small
-        if not changed:
+        links = store(small.distinct(), "links")
+        seen = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if seen == state:
             break
+        state = seen
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import byte_pairs, fingerprints, language, lines, mixing, personal_data, quality, token_counts
+from frostline.llm import byte_pairs, fingerprints, language, lines, mixing, neighbours, personal_data, quality, shingle_join, token_counts
 from frostline.llm.batches import table
 
 
@@ -25,6 +25,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the four fifths that are not held out."""
     docs = table(spark, data_dir, "documents")
@@ -85,3 +90,8 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
     """Each document without the lines that ten sites or more carry."""
     cleaned = lines.remove_common_lines(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by nine tenths of three-word sequences."""
+    return shingle_join.near_duplicates(table(spark, data_dir, "documents"), width=3, least=0.9)

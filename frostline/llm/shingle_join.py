@@ -27,12 +27,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.batches import connected_components, map_texts, store
+from frostline.llm.batches import connected_components, map_texts, store, text_slices
 
 #: Odd multipliers that scatter hashes.
 SCATTER = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
-#: Levels of the tree that a task builds, and words whose hashes it remembers.
-LEVELS = 16
+#: Words whose hashes a task remembers.
 REMEMBERED = 500_000
 
 
@@ -72,7 +71,8 @@ def fingerprint(values: np.ndarray) -> int:
     """A hash of a whole set, as a signed number."""
     if not len(values):
         return 0
-    return int(np.int64(np.bitwise_xor.reduce(scatter(values, 1)) + scatter(values, 2).sum(dtype=np.uint64)))
+    mixed = np.bitwise_xor.reduce(scatter(values, 1)) ^ (scatter(values, 2).sum(dtype=np.uint64) << np.uint64(1))
+    return int(mixed.view(np.int64))
 
 
 def equal_section_keys(values: np.ndarray, least: float) -> np.ndarray:
@@ -80,78 +80,81 @@ def equal_section_keys(values: np.ndarray, least: float) -> np.ndarray:
 
     Sizes fall into classes by powers of ``least``, so linked sets are in the
     same class or in neighbouring ones; a set has keys for its own and for the
-    next class. In a class, the largest sets bound how many elements may differ,
-    and the order is cut into one more section than that.
+    next class. The largest sets of a class bound how many elements may differ,
+    and the order is cut into more sections than that. Only sections with
+    elements make keys. If a set has too few of them to be sure of an equal
+    one, it gets keys for sections half as long too, and so on; two such sets
+    both have the keys of the first cut that serves either.
     """
     keys = []
     own = floor(log(len(values)) / -log(least) + 1e-9)
     for size_class in (own, own + 1):
-        largest = least ** -(size_class + 1)
-        differ = floor(2 * largest * (1 - least) / (1 + least) + 1e-6)
-        sections = np.uint64(differ + 1)
-        at = ((values >> np.uint64(32)) * sections) >> np.uint64(32)
-        begins = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        content = np.add.reduceat(scatter(values, 1), begins) ^ np.bitwise_xor.reduceat(scatter(values, 2), begins)
-        keys.append(scatter(content ^ (at[begins] * np.uint64(SCATTER[0])) ^ np.uint64(size_class), 2))
+        differ = floor(2 * least ** -(size_class + 1) * (1 - least) / (1 + least) + 1e-6)
+        sections = ceil((differ + 1) * (2 - least))
+        while True:
+            at = ((values >> np.uint64(32)) * np.uint64(sections)) >> np.uint64(32)
+            begins = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+            content = np.add.reduceat(scatter(values, 1), begins) ^ np.bitwise_xor.reduceat(scatter(values, 2), begins)
+            keys.append(scatter(content ^ (at[begins] * np.uint64(SCATTER[0])) ^ np.uint64(sections), 2))
+            if len(begins) > differ or sections > 1 << 31:
+                break
+            sections *= 2
     return np.concatenate(keys)
 
 
 def tree_join(sets: list[np.ndarray], least: float, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links between sets that, with those found before, connect all that belong together.
+    """Links between different ordered sets; only as many as connect all that belong together.
 
     ``blocks`` limits the join to pairs from different blocks.
     """
     count = len(sets)
     if count < 2:
         return []
+    depth = 2 if count < 16 else 4  # bits of an element that choose its level
     sizes = np.array([len(s) for s in sets])
     flat, owner = np.concatenate(sets), np.repeat(np.arange(count), sizes)
-    level = (flat >> np.uint64(60)).astype(np.int64) * LEVELS >> 4
-    used = np.zeros((LEVELS + 1, count), np.int64)
-    np.add.at(used, (level + 1, owner), 1)
-    used = np.cumsum(used, axis=0)
-    # a node stands for all sets with the same elements so far
-    node = np.zeros(count, np.int64)
-    left, right, overlap = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
-    members = [np.arange(count)]
-    for k in range(LEVELS):
+    level = (flat >> np.uint64(64 - depth)).astype(np.int64)
+    # a node stands for all sets with the same elements so far; first there is the root
+    node, remaining = np.zeros(count, np.int64), sizes.copy()
+    left = right = overlap = np.zeros(1, np.int64)
+    for k in range(1 << depth):
         here = level == k
-        elements, element_owner = np.unique(flat[here], return_inverse=True)[1], owner[here]
+        elements, holder = flat[here], owner[here]
         content = np.zeros(count, np.uint64)
-        np.add.at(content, element_owner, scatter(flat[here], 1))
-        _, first, child = np.unique(
-            np.stack([node.astype(np.uint64), content]), axis=1, return_index=True, return_inverse=True
-        )
-        child = child.ravel()
-        children = [[] for _ in members]
-        for c, s in enumerate(first):
-            children[node[s]].append(c)
-        # the overlap that this level adds between any two children
-        wide = np.zeros((len(first), elements.max(initial=-1) + 1), np.float32)
-        chosen = np.isin(element_owner, first)
-        wide[child[element_owner[chosen]], elements[chosen]] = 1
-        pairs = [np.array(np.meshgrid(children[a], children[b])).reshape(2, -1) for a, b in zip(left, right)]
-        overlap = np.repeat(overlap, [p.shape[1] for p in pairs])
-        left, right = np.concatenate(pairs, axis=1)
+        np.add.at(content, holder, scatter(elements, 1))
+        order = np.lexsort((content, node))
+        new = np.ones(count, bool)
+        new[1:] = (node[order][1:] != node[order][:-1]) | (content[order][1:] != content[order][:-1])
+        child = np.empty(count, np.int64)
+        child[order] = np.cumsum(new) - 1
+        first = order[new]
+        # a node's children are numbered in a row, so all pairs of children of a pair of nodes can be counted out
+        width = np.bincount(node)
+        width = np.bincount(node[first], minlength=len(width))
+        begin = np.cumsum(width) - width
+        pairs = width[left] * width[right]
+        nth = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+        wide = np.repeat(width[right], pairs)
+        overlap = np.repeat(overlap, pairs)
+        left, right = np.repeat(begin[left], pairs) + nth // wide, np.repeat(begin[right], pairs) + nth % wide
         kept = left <= right
         left, right, overlap = left[kept], right[kept], overlap[kept]
-        added = wide @ wide.T
-        overlap = overlap + added[left, right].astype(np.int64)
-        # the most that any two sets below can still share
-        remaining = sizes - used[k + 1]
-        order = np.argsort(child, kind="stable")
-        begins = np.searchsorted(child[order], np.arange(len(first)))
-        most_left = np.maximum.reduceat(remaining[order], begins)
-        smallest = np.minimum.reduceat(sizes[order], begins)
-        bound = overlap + np.minimum(most_left[left], most_left[right])
+        stands = np.zeros(count, bool)
+        stands[first] = True
+        shared = shared_elements(elements[stands[holder]], child[holder[stands[holder]]], len(first))
+        overlap = overlap + shared[left, right].astype(np.int64)
+        # drop pairs that can't share enough even if all that remains is equal
+        remaining = remaining - np.bincount(holder, minlength=count)
+        most, smallest = np.maximum.reduceat(remaining[order], np.flatnonzero(new)), np.minimum.reduceat(
+            sizes[order], np.flatnonzero(new)
+        )
+        bound = overlap + np.minimum(most[left], most[right])
         alive = bound * (1 + least) >= least * (smallest[left] + smallest[right]) - 1e-6
-        left, right, overlap = left[alive], right[alive], overlap[alive]
-        node, members = child, [None] * len(first)
+        left, right, overlap, node = left[alive], right[alive], overlap[alive], child
         if not len(left):
             return []
-    # leaves hold one set each, since equal sets are one
-    leaf = np.zeros(len(members), np.int64)
-    leaf[node] = np.arange(count)
+    # the sets differ, so each leaf holds one
+    leaf = np.argsort(node)
     a, b = leaf[left], leaf[right]
     linked = (a != b) & (overlap >= least * (sizes[a] + sizes[b] - overlap) - 1e-9)
     if blocks is not None:
@@ -159,6 +162,23 @@ def tree_join(sets: list[np.ndarray], least: float, blocks: np.ndarray | None =
     return connecting(count, a[linked].tolist(), b[linked].tolist())
 
 
+def shared_elements(elements: np.ndarray, holder: np.ndarray, holders: int, columns: int = 4096) -> np.ndarray:
+    """How many elements any two holders have in common, as a square table."""
+    own = np.bincount(holder, minlength=holders)
+    _, at, times = np.unique(elements, return_inverse=True, return_counts=True)
+    useful = np.cumsum(times > 1) - 1
+    several = times[at] > 1
+    at, holder = useful[at[several]], holder[several]
+    total = np.zeros((holders, holders), np.float32)
+    for begin in range(0, int((times > 1).sum()), columns):
+        inside = (at >= begin) & (at < begin + columns)
+        has = np.zeros((holders, columns), np.float32)
+        has[holder[inside], at[inside] - begin] = 1
+        total += has @ has.T
+    np.fill_diagonal(total, own)
+    return total
+
+
 def connecting(count: int, left: list[int], right: list[int]) -> list[tuple[int, int]]:
     """The links that join groups not joined by earlier ones; fewer than ``count``."""
     parent = list(range(count))
@@ -193,30 +213,20 @@ def near_duplicates(
     that share an id are one document for what they link to.
     """
 
+    if not 0.7 <= least <= 1:
+        raise ValueError("near duplicates are found from a likeness of 0.7 on")
+
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        prints, sizes, keys = [], [], []
-        for text in batch.column("text").to_pylist():
-            values = shingle_set(text, width)
-            prints.append(fingerprint(values))
-            sizes.append(len(values))
-            keys.append(equal_section_keys(values, least) if len(values) else values)
-        ends = np.cumsum([0, *map(len, keys)])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
-        columns = [batch.column("id"), pa.array(prints, pa.int64()), pa.array(sizes, pa.int64()), lists]
-        return pa.RecordBatch.from_arrays(columns, ["id", "print", "n_shingles", "keys"])
+        sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
+        prints, sizes = pa.array(map(fingerprint, sets), pa.int64()), pa.array(map(len, sets), pa.int64())
+        return pa.RecordBatch.from_arrays([batch.column("id"), prints, sizes], ["id", "print", "n_shingles"])
 
     columns = {"id": F.col(id_column).cast("long"), "text": text_column}
-    described = map_texts(docs, columns, "text", describe, "id long, print long, n_shingles long, keys array<long>")
-    described = store(described, "sections")
+    described = store(map_texts(docs, columns, "text", describe, "id long, print long, n_shingles long"), "sets")
     worded = described.where("n_shingles > 0 AND id IS NOT NULL")
-    firsts = store(worded.groupBy("print").agg(F.min("id").alias("first")), "sets")
-
-    # sets that share a section, each tied to the smallest id that has it
-    keyed = worded.select("id", "print", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low != high")
-    shared = store(shared.select("key", "low"), "shared")
-    ties = keyed.select("print", "key").join(shared, "key").where("print != low").select("print", "low").distinct()
-    clusters = connected_components(ties.select(F.col("print").alias("a"), F.col("low").alias("b")))
+    firsts = store(worded.groupBy("print").agg(F.min("id").alias("first")), "firsts")
+    ties = store(section_ties(docs.where(F.col(id_column).isNotNull()), width, least, text_column).distinct(), "ties")
+    clusters = connected_components(ties.select("a", "b"))
     clusters = clusters.join(firsts, F.col("node") == F.col("print")).select("first", "component")
     clusters = store(clusters, "clusters")
     links = cluster_links(docs, clusters, width, least, id_column, text_column, block_sets)
@@ -226,11 +236,66 @@ def near_duplicates(
         F.col("print").alias("set"), F.coalesce("component", "first").alias("component_id")
     )
     same = (F.col("print") == F.col("set")) & (F.col("n_shingles") > 0) & F.col("id").isNotNull()
-    return described.drop("keys").join(named, same, "left").select(
+    return described.join(named, same, "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
+def section_ties(docs: DataFrame, width: int, least: float, text_column: str) -> DataFrame:
+    """Ties (a, b) between prints of sets with an equal section, each with the lowest such set.
+
+    Keys travel packed, eight bytes each: a task sends every partition one row
+    with all its keys there. 48 bits of a key are kept besides the partition;
+    two that agree by chance cost a comparison and change no result.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in text_slices(batch, "text"):
+                sets = {fingerprint(v): v for t in some.column("text").to_pylist() if len(v := shingle_set(t, width))}
+                if not sets:
+                    continue
+                keys = [equal_section_keys(v, least) for v in sets.values()]
+                prints, owner = np.array(list(sets), np.int64), np.repeat(np.arange(len(sets)), [len(k) for k in keys])
+                keys = np.concatenate(keys)
+                part, keys = (keys % np.uint64(parts)).astype(np.int32), keys // np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(parts + 1))
+                rows = []
+                for p in np.flatnonzero(np.diff(ends)):
+                    own = order[ends[p] : ends[p + 1]]
+                    held, local = np.unique(owner[own], return_inverse=True)
+                    low, high = keys[own].astype(np.uint32), (keys[own] >> np.uint64(32)).astype(np.uint16)
+                    packed = (low, high, local.astype(np.uint16), prints[held])
+                    rows.append({"part": int(p), **{n: x.tobytes() for n, x in zip(names, packed)}})
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, prints = [], []
+        for batch in batches:
+            for low, high, owner, held in zip(*(batch.column(n).to_pylist() for n in names)):
+                low, high = np.frombuffer(low, np.uint32), np.frombuffer(high, np.uint16)
+                keys.append(low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32))
+                prints.append(np.frombuffer(held, np.int64)[np.frombuffer(owner, np.uint16)])
+        if not keys:
+            return
+        keys, prints = np.concatenate(keys), np.concatenate(prints)
+        order = np.argsort(keys, kind="stable")
+        keys, prints = keys[order], prints[order]
+        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        lowest = np.repeat(np.minimum.reduceat(prints, begins), np.diff(np.append(begins, len(keys))))
+        tied = np.unique(np.stack([prints, lowest])[:, prints != lowest], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(tied[0]), pa.array(tied[1])], ["a", "b"])
+
+    names = ("low", "high", "owner", "prints")
+    schema = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in names)])
+    packed = docs.select(F.col(text_column).alias("text")).mapInArrow(
+        pack, "part int, low binary, high binary, owner binary, prints binary"
+    )
+    return packed.repartitionById(parts, "part").mapInArrow(tie, "a long, b long")
+
+
 def cluster_links(
     docs: DataFrame, clusters: DataFrame, width: int, least: float, id_column: str, text_column: str, block_sets: int
 ) -> DataFrame:
