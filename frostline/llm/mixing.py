@@ -173,7 +173,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("taken_runs")
     )
     joined = docs.join(runs, F.col(id_column) == F.col("taken_id")).drop("taken_id", "round")
-    word = regex.compile(WORD)
+    word, names = regex.compile(WORD), docs.columns
 
     def cut(text: str, runs: list[dict]) -> str:
         spans = [m.span() for m in word.finditer(text)]
@@ -190,8 +190,8 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, runs = (batch.column(c).to_pylist() for c in (text_column, "taken_runs"))
-        columns = [batch.column(c) for c in docs.columns]
-        columns[docs.columns.index(text_column)] = pa.array(map(cut, texts, runs), pa.string())
-        return pa.RecordBatch.from_arrays(columns, docs.columns)
+        columns = [batch.column(c) for c in names]
+        columns[names.index(text_column)] = pa.array(map(cut, texts, runs), pa.string())
+        return pa.RecordBatch.from_arrays(columns, names)
 
-    return map_texts(joined, {c: c for c in [*docs.columns, "taken_runs"]}, text_column, each, docs.schema)
+    return map_texts(joined, {c: c for c in [*names, "taken_runs"]}, text_column, each, docs.schema)

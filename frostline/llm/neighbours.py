@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from frostline.llm.batches import store
 
 #: Most vectors in a block of the first graph.
-BLOCK = 256
+BLOCK = 512
 
 
 def unit_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -175,7 +175,7 @@ def improved(graph: DataFrame, points: DataFrame, links: int, nth: int) -> DataF
 
 
 def neighbour_graph(
-    points: DataFrame, links: int = 20, trees: int = 4, least_gain: float = 0.003, seed: int = 11
+    points: DataFrame, links: int = 32, trees: int = 4, least_gain: float = 0.01, seed: int = 11
 ) -> DataFrame:
     """Links (a, b, score) from each of ``points`` (id, unit) to its nearest found.
 
@@ -204,12 +204,12 @@ def scored(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "one", "other").mapInArrow(score, LINK)
 
 
-def search(graph: DataFrame, points: DataFrame, queries: DataFrame, count: int, width: int = 12, beam: int = 48) -> DataFrame:
-    """The ``count`` nearest found of each of ``queries`` (id), which are points themselves.
+def search(graph: DataFrame, points: DataFrame, queries: DataFrame, width: int = 48, beam: int = 160) -> DataFrame:
+    """Links (a, b, score) from each of ``queries`` (id), which are points themselves, to the nearest found.
 
     Each step goes on from the nearest ``width`` that a query has not gone on
-    from yet, among the nearest ``beam`` it knows. A query ends when a step
-    brings nothing new among its ``count`` nearest.
+    from yet, among the nearest ``beam`` it knows, and a query ends when it has
+    gone on from all of those.
     """
     either = store(
         graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "either"
@@ -225,15 +225,14 @@ def search(graph: DataFrame, points: DataFrame, queries: DataFrame, count: int,
         going = fresh.withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= width).select("a", "b")
         reached = going.join(either, F.col("b") == F.col("from")).select("a", F.col("to").alias("b")).where("a != b")
         new = reached.distinct().join(known.select("a", "b"), ["a", "b"], "left_anti")
-        new = scored(new.join(units, "a").join(others, "b")).withColumn("used", F.lit(False)).withColumn("new", F.lit(True))
+        new = scored(new.join(units, "a").join(others, "b")).withColumn("used", F.lit(False))
         gone = going.withColumn("gone", F.lit(True))
         old = known.join(gone, ["a", "b"], "left").select(
-            "a", "b", "score", (F.col("used") | F.col("gone").isNotNull()).alias("used"), F.lit(False).alias("new")
+            "a", "b", "score", (F.col("used") | F.col("gone").isNotNull()).alias("used")
         )
         merged = old.unionByName(new).withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= beam)
-        merged = store(merged, "known")
-        known = merged.drop("new", "nth")
-        active = merged.where(F.col("new") & (F.col("nth") <= count)).select("a").distinct()
+        known = store(merged.drop("nth"), "known")
+        active = known.where("not used").select("a").distinct()
         if active.isEmpty():
             return known.drop("used")
 
@@ -244,7 +243,7 @@ def nearest_neighbours(
     count: int = 5,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    links: int = 20,
+    links: int = 32,
 ) -> DataFrame:
     """The ``count`` nearest other vectors found for each row where ``queries`` holds, by cosine.
 
@@ -260,8 +259,9 @@ def nearest_neighbours(
     graph = neighbour_graph(points, links)
 
     asked = vectors.where(queries).select(F.col(id_column).cast("long").alias("query_id"))
-    asked = store(asked.join(placed.select("id", "first"), F.col("query_id") == F.col("id")).select("query_id", "first").distinct(), "asked")
-    found = search(graph, points, asked.select(F.col("first").alias("id")).distinct(), count)
+    asked = asked.join(placed.select("id", "first"), F.col("query_id") == F.col("id")).select("query_id", "first")
+    asked = store(asked.distinct(), "asked")
+    found = search(graph, points, asked.select(F.col("first").alias("id")).distinct())
     itself = asked.select(F.col("first").alias("a"), F.col("first").alias("b"), F.lit(1.0).cast("float").alias("score"))
     order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
     # a few more than asked for, since half precision may confuse near equals

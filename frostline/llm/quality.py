@@ -236,3 +236,14 @@ def score_quality(
     kind = docs.schema[id_column].dataType.simpleString()
     columns = {"id": id_column, "text": text_column}
     return map_texts(docs, columns, "text", each, f"`{id_column}` {kind}, score double, predicted int")
+
+
+def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is ``threshold`` or more, as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        x = np.array([text_features(t) for t in batch.column(text_column).to_pylist()])
+        return batch.filter(pa.array(shared.value.score(x) >= threshold))
+
+    return map_texts(docs, {c: c for c in docs.columns}, text_column, each, docs.schema)
