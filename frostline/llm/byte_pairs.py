@@ -28,8 +28,8 @@ from frostline.llm.batches import map_texts
 from frostline.llm.token_counts import PIECES
 
 #: States, and encoded pieces, that a task remembers before it starts afresh.
-MOST_STATES = 200_000
-MOST_PIECES = 400_000
+MOST_STATES = 120_000
+MOST_PIECES = 300_000
 #: Tokens or pieces worked on at a time within one document.
 BLOCK = 100_000
 
@@ -122,7 +122,7 @@ class MergeTransducer:
                     i += 1
                 else:
                     j += 1
-        if len(self.joinable) > 4 * MOST_STATES:
+        if len(self.joinable) > 2 * MOST_STATES:
             self.joinable.clear()
         self.joinable[key] = apart
         return apart
@@ -191,13 +191,14 @@ class MergeTransducer:
             blocks.append(b"".join(found))
         return np.frombuffer(b"".join(blocks), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of token ids; bytes that are no UTF-8 become replacement characters."""
-        decoder, parts = codecs.getincrementaldecoder("utf-8")("replace"), []
-        for k in range(0, len(ids), BLOCK):
-            parts.append(decoder.decode(b"".join(map(self.bytes_of.__getitem__, ids[k : k + BLOCK].tolist()))))
-        parts.append(decoder.decode(b"", True))
-        return "".join(parts)
+
+def decode(ids: np.ndarray, bytes_of: dict[int, bytes]) -> str:
+    """Text of token ids; bytes that are no UTF-8 become replacement characters."""
+    decoder, parts = codecs.getincrementaldecoder("utf-8")("replace"), []
+    for k in range(0, len(ids), BLOCK):
+        parts.append(decoder.decode(b"".join(map(bytes_of.__getitem__, ids[k : k + BLOCK].tolist()))))
+    parts.append(decoder.decode(b"", True))
+    return "".join(parts)
 
 
 def _machine(content) -> MergeTransducer:
@@ -215,9 +216,14 @@ def _broadcast(df: DataFrame, ranks_path: str):
 
 
 def encode_documents(
-    docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", pattern: str = PIECES
+    docs: DataFrame,
+    ranks_path: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    pattern: str = PIECES,
+    decoded: bool = False,
 ) -> DataFrame:
-    """Rows (id, ids): the token ids of each row's whole text.
+    """Rows (id, ids): the token ids of each row's whole text; with ``decoded``, also the ``text`` they decode to.
 
     ``ranks_path`` is a rank file, readable where this is called; tasks get its
     content by broadcast (a fixed few megabytes). A null or empty text has no
@@ -230,24 +236,28 @@ def encode_documents(
         found = [machine.encode_text(t or "", split) for t in batch.column("text").to_pylist()]
         ends = np.cumsum([0, *map(len, found)])
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found), pa.int32()))
-        return pa.RecordBatch.from_arrays([batch.column("id"), ids], [id_column, "ids"])
+        columns = {id_column: batch.column("id"), "ids": ids}
+        if decoded:
+            columns["text"] = pa.array((decode(x, machine.bytes_of) for x in found), pa.string())
+        return pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_column].dataType.simpleString()
     columns = {"id": id_column, "text": text_column}
-    return map_texts(docs, columns, "text", encode, f"`{id_column}` {kind}, ids array<int>")
+    schema = f"`{id_column}` {kind}, ids array<int>" + ", text string" * decoded
+    return map_texts(docs, columns, "text", encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, id_column: str = "doc_id") -> DataFrame:
     """Rows (id, ids, text): the text that each row's token ids stand for. Null ids give an empty text."""
     content = _broadcast(encoded, ranks_path)
 
-    def decode(batches):
-        machine = _machine(content)
+    def run(batches):
+        bytes_of = {rank: token for token, rank in parse_ranks(content.value).items()}
         for batch in batches:
             ids = batch.column(1)
             lists = (ids.slice(k, 1).flatten().to_numpy(zero_copy_only=False) for k in range(len(ids)))
-            text = pa.array([machine.decode(x) for x in lists], pa.string())
+            text = pa.array([decode(x, bytes_of) for x in lists], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, text], [id_column, "ids", "text"])
 
     kind = encoded.schema[id_column].dataType.simpleString()
-    return encoded.select(id_column, "ids").mapInArrow(decode, f"`{id_column}` {kind}, ids array<int>, text string")
+    return encoded.select(id_column, "ids").mapInArrow(run, f"`{id_column}` {kind}, ids array<int>, text string")

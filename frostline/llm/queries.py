@@ -60,8 +60,7 @@ def documents_taken(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode_documents(table(spark, data_dir, "documents"), ranks)
-    return byte_pairs.decode_documents(encoded, ranks).select(
+    return byte_pairs.encode_documents(table(spark, data_dir, "documents"), ranks, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
