@@ -46,7 +46,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    return byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks)
+    return byte_pairs.encode_documents(docs, ranks, decoded=True)
 
 
 STAGES = [
