@@ -311,7 +311,7 @@ def cluster_links(
         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
     )
     placed = placed.select("first", "component", "block", F.explode(others).alias("meeting"))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = clustered_texts(docs, clusters, id_column, text_column)
     texts = texts.join(placed, F.col("id") == F.col("first")).dropDuplicates(["id", "component", "meeting"])
     group = ["component", "meeting.low", "meeting.high"]
     dealt = texts.select("id", "text", "block", *group).repartition("component", "low", "high")
@@ -340,3 +340,27 @@ def cluster_links(
             yield links()
 
     return dealt.mapInArrow(join, "a long, b long")
+
+
+def clustered_texts(docs: DataFrame, clusters: DataFrame, id_column: str, text_column: str, bits: int = 24) -> DataFrame:
+    """Texts (id, text) of documents in clusters and few others, so that a join need not shuffle all texts.
+
+    The clustered ids mark bits of a map of fixed size, two megabytes; others
+    with a marked bit pass too and are left to the join.
+    """
+    bit = F.pmod(F.xxhash64("first"), F.lit(1 << bits))
+    values = F.array(*(F.lit(1 << k) for k in range(8)))
+    chosen = clusters.select(F.floor(bit / 8).cast("int").alias("at"), F.get(values, (bit % 8).cast("int")).alias("bit"))
+    rows = chosen.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    marked = np.zeros(1 << bits - 3, np.uint8)
+    marked[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.uint8)
+    marked = docs.sparkSession.sparkContext.broadcast(marked)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            yield batch.filter(pa.array(marked.value[bit >> 3] >> (bit & 7) & 1 == 1)).drop_columns(["bit"])
+
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    texts = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << bits)))
+    return texts.mapInArrow(passing, "id long, text string")
