@@ -36,6 +36,19 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _nothing_follows(text: Column, trimmed: Column) -> Column:
+    """Whether a text that starts with a JSON object ends with it.
+
+    Spark's parser stops after the first object. If the only closing brace is
+    the last character, nothing can follow; otherwise the text must also parse
+    as the one element of an array and as the value of a field.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    valued = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), _SHAPE_SCHEMA, _CORRUPT_OPTIONS)
+    alone = (F.size(listed) == 1) & valued[CORRUPT].isNull()
+    return F.when(F.instr(trimmed, "}") == F.length(trimmed), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
+
+
 def _is_one_object(text: Column, typed: Column) -> Column:
     trimmed = F.trim(text, F.lit(_JSON_SPACE))
     shape_ok = F.from_json(text, _SHAPE_SCHEMA, _CORRUPT_OPTIONS)[CORRUPT].isNull()
@@ -44,7 +57,7 @@ def _is_one_object(text: Column, typed: Column) -> Column:
     parsed_ok = F.when(typed.isNull(), F.lit(False)).when(
         typed[CORRUPT].isNull(), F.lit(True)
     ).otherwise(shape_ok)
-    return braces & parsed_ok
+    return braces & parsed_ok & _nothing_follows(text, trimmed)
 
 
 def payload_problem(value: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from frostline.functions.payload import decode_payload, payload_text
 from frostline.jobs.lifecycle import reading_topic
 from frostline.jobs.workspace import new_workspace
-from frostline.operators import generate
 from frostline.operators.flagship import temperature_sensors
 from frostline.plans import warehouse
 from frostline.plans.tables import append_stream, create_table_as, materialize
@@ -158,12 +157,3 @@ def streaming_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded topic messages appended to a streaming table until none are left."""
     ws = new_workspace(spark, "streaming-table")
     return warehouse.ingest_readings(spark, reading_topic(data_dir), ws.database, ws.root)
-
-
-def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of seeded ten-minute readings for every sensor id of the registry."""
-    registry = tables.sensors(spark, data_dir).groupBy("sensor_id").agg(
-        F.min("sensor_type").alias("sensor_type")
-    )
-    return generate.generate_readings(registry)
-

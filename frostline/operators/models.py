@@ -122,7 +122,7 @@ def classify_sensor_types(
 
 def daily_profiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per temperature sensor: median temperature for each UTC hour of day (h00..h23)."""
-    ids = temperature_sensors(sensors).select("sensor_id").distinct()
+    ids = temperature_sensors(sensors).select("sensor_id")  # repeats don't matter, and Spark can split this join
     rows = _finite(timed(readings)).join(ids, "sensor_id", "left_semi").withColumn(
         "hour_of_day", _utc_hour_of_day(F.col("event_time"))
     )
@@ -162,11 +162,13 @@ def anomaly_scores(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
     """
     rows = timed(readings)
     finite = _finite(rows)
-    medians = finite.groupBy("sensor_id").agg(F.percentile_approx("value", 0.5, 10_000).alias("median"))
+    storage_root(readings.sparkSession)
+    medians = finite.groupBy("sensor_id").agg(F.percentile_approx("value", 0.5, 10_000).alias("median")).checkpoint()
     spread = (
         finite.join(medians, "sensor_id")
         .groupBy("sensor_id", "median")
         .agg(F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 10_000).alias("mad"))
+        .checkpoint()  # so that Spark can split a sensor with very many readings in the join below
     )
     scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(0.01))
     scored = rows.join(spread, "sensor_id", "left").withColumn(
@@ -185,47 +187,38 @@ def anomaly_scores(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def forecast_hourly_max(readings: DataFrame, sensors: DataFrame, history_days: int = 7) -> DataFrame:
-    """Next-day hourly maximum temperature per location from the past week.
+def forecast_hourly_max(
+    readings: DataFrame, sensors: DataFrame, last_day: str = "2024-01-21", history_days: int = 7
+) -> DataFrame:
+    """Hourly maximum temperature of the day after ``last_day`` per location, from the days up to it.
 
     Seasonal median: for each location and hour of day, the median over the
-    last ``history_days`` days of that hour's maximum (NaN maxima skipped),
-    projected onto the 24 hours after the location's last well-observed day.
+    last ``history_days`` days of that hour's maximum (NaN maxima skipped).
+    Every location with data in those days gets all 24 hours; an hour of day
+    without data takes the median of the location's other hours, with 0 as its
+    ``n_days``.
     """
     storage_root(readings.sparkSession)
-    hourly = (
+    last = F.to_date(F.lit(last_day))
+    day = utc_day(F.col("window_start"))
+    recent = (
         hourly_max_temperature_by_location(readings, sensors)
         .where(F.col("max_temperature").isNotNull() & ~F.isnan("max_temperature"))
+        .where(F.datediff(last, day).between(0, history_days - 1))
+        .select("location", "max_temperature", day.alias("day"), _utc_hour_of_day(F.col("window_start")).alias("hour"))
         .checkpoint()
     )
-    # The base day is the latest day with at least half of its hours observed, so a
-    # stray clock-error reading far in the future does not move the horizon.
-    covered = hourly.groupBy("location", utc_day(F.col("window_start")).alias("day")).agg(
-        F.count(F.lit(1)).alias("hours")
-    )
-    horizon = covered.where(F.col("hours") >= 12).groupBy("location").agg(F.max("day").alias("last_day"))
-    h, z = hourly.alias("h"), horizon.alias("z")
-    recent = (
-        h.join(z, F.col("h.location").eqNullSafe(F.col("z.location")))
-        .select(
-            F.col("h.location").alias("location"),
-            F.col("h.max_temperature").alias("max_temperature"),
-            F.col("z.last_day").alias("last_day"),
-            utc_day(F.col("h.window_start")).alias("day"),
-            _utc_hour_of_day(F.col("h.window_start")).alias("hour_of_day"),
-        )
-        .where(F.datediff(F.col("last_day"), F.col("day")).between(0, history_days - 1))
-    )
-    seasonal = recent.groupBy("location", "last_day", "hour_of_day").agg(
-        F.percentile_approx("max_temperature", 0.5, 1000).alias("forecast_max"),
-        F.countDistinct("day").alias("n_days"),
-    )
-    start = F.unix_date(F.date_add("last_day", 1)).cast("long") * F.lit(24 * MICROS_PER_HOUR)
-    return seasonal.select(
-        "location",
-        utc_hour(F.timestamp_micros(start + F.col("hour_of_day").cast("long") * F.lit(MICROS_PER_HOUR))).alias(
-            "forecast_hour"
-        ),
-        "forecast_max",
-        F.col("n_days").cast("long").alias("n_days"),
+    seasonal = recent.groupBy("location", "hour").agg(
+        F.percentile_approx("max_temperature", 0.5, 1000).alias("seasonal"), F.countDistinct("day").alias("days")
+    )
+    usual = recent.groupBy("location").agg(F.percentile_approx("max_temperature", 0.5, 1000).alias("usual"))
+    hours = usual.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).alias("h")
+    s = seasonal.alias("s")
+    same = F.col("h.location").eqNullSafe(F.col("s.location")) & (F.col("h.hour") == F.col("s.hour"))
+    start = F.unix_date(F.date_add(last, 1)).cast("long") * F.lit(24 * MICROS_PER_HOUR)
+    return hours.join(s, same, "left").select(
+        F.col("h.location").alias("location"),
+        utc_hour(F.timestamp_micros(start + F.col("h.hour").cast("long") * F.lit(MICROS_PER_HOUR))).alias("forecast_hour"),
+        F.coalesce("seasonal", "usual").alias("forecast_max"),
+        F.coalesce("days", F.lit(0)).cast("long").alias("n_days"),
     )

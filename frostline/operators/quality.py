@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from frostline.functions.payload import payload_problem
 from frostline.functions.timeparse import is_canonical_time
 from frostline.schema import CELSIUS, HUMIDITY, READING_COLUMNS, RELATIVE_HUMIDITY, TEMPERATURE
+from frostline.session import storage_root
 
 # The unit each sensor type is expected to report.
 EXPECTED_UNIT = {TEMPERATURE: CELSIUS, HUMIDITY: RELATIVE_HUMIDITY}
@@ -132,7 +133,10 @@ def validation_reasons(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     ``bad_timestamp`` (not exactly ``YYYY-MM-DDTHH:MM:SSZ`` naming a real time);
     ``bad_value`` (null or NaN); ``bad_unit`` (not exactly °C or %RH).
     """
-    known = sensors.select("sensor_id").distinct().withColumn("registered", F.lit(True))
+    storage_root(readings.sparkSession)
+    # Checkpointed, so that Spark can split a sensor with very many readings in the join.
+    known = sensors.select("sensor_id").where("sensor_id IS NOT NULL").distinct().checkpoint()
+    known = known.withColumn("registered", F.lit(True))
     flagged = readings.select(*READING_COLUMNS).join(known, "sensor_id", "left")
     value = F.col("value")
     checks = {

@@ -183,13 +183,13 @@ def rolling_mean_per_sensor(readings: DataFrame, span_micros: int = MICROS_PER_H
     )
     in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
     upto = in_second.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_second = Window.partitionBy("sensor_id", "second")
+    after = in_second.rangeBetween(1, Window.unboundedFollowing)
     scanned = both.select(
         "*",
         F.sum("own_n").over(upto).alias("upto_n"),
         F.sum("own_v").over(upto).alias("upto_v"),
-        (F.sum("ctx_n").over(whole_second) - F.sum("ctx_n").over(upto)).alias("tail_n"),
-        (F.sum("ctx_v").over(whole_second) - F.sum("ctx_v").over(upto)).alias("tail_v"),
+        F.coalesce(F.sum("ctx_n").over(after), F.lit(0)).alias("tail_n"),
+        F.coalesce(F.sum("ctx_v").over(after), F.lit(0.0)).alias("tail_v"),
     ).where(~F.col("is_context"))
     result = scanned.join(whole_seconds, ["sensor_id", "second"], "left")
     count = (F.col("upto_n") + F.col("tail_n") + F.coalesce("whole_n", F.lit(0))).cast("long")
@@ -262,7 +262,7 @@ def temperature_excursions(
     not-above readings before it; that count is a per-second running count
     plus a carried count of all earlier seconds.
     """
-    ids = temperature_sensors(sensors).select("sensor_id").distinct()
+    ids = temperature_sensors(sensors).select("sensor_id")  # repeats don't matter, and Spark can split this join
     rows = (
         timed(readings)
         .where(_finite(F.col("value")))

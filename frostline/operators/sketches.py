@@ -13,6 +13,7 @@ no harder than any other:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -75,18 +76,16 @@ def _misra_gries(counters: int):
     return summarize
 
 
-def heavy_hitter_sensors(
-    readings: DataFrame, share: float = 0.01, counters: int = 399
-) -> DataFrame:
+def heavy_hitter_sensors(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Sensor ids sending at least ``share`` of all readings, with estimated counts.
 
-    One pass: each partition keeps at most ``counters`` Misra-Gries counters
-    (plus one Arrow batch of distinct ids); summed over partitions, every
-    estimate lies within N / (counters + 1) below the exact count. Ids are
-    reported when the estimate reaches ``share * (1 - 1 / 4)`` of N, which
-    with the default 399 counters includes every id at ``share`` and excludes
-    every id under half of it.
+    One pass: each partition keeps 4 / ``share`` Misra-Gries counters (plus one
+    Arrow batch of distinct ids); summed over partitions, every estimate lies
+    within a quarter of ``share`` of all readings below the exact count. Ids
+    are reported from three quarters of ``share`` on, which includes every id
+    at ``share`` and excludes every id under three quarters of it.
     """
+    counters = math.ceil(4 / share) - 1
     summaries = readings.select("sensor_id").mapInPandas(
         _misra_gries(counters), "sensor_id string, counter long, rows long"
     )

@@ -34,13 +34,8 @@ def preview(df: DataFrame, n: int = 2, order_by: list[str] | None = None) -> Dat
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def print_report(spark: SparkSession, database: str, n: int = 2) -> DataFrame:
-    """Print each stored table's row count and ``n`` untruncated rows; return the counts."""
-    audit = audit_tables(spark, database)
-    counts = {r.table_name: r.row_count for r in audit.collect()}
-    if not counts:
-        print(f"No tables found in {database}")
-    for name, count in counts.items():
-        print(f"Table: {name} | Total rows: {count}")
-        spark.table(f"{database}.{name}").show(n, truncate=False)
-    return audit
+def print_report(spark: SparkSession, database: str, rows: int = 2) -> DataFrame:
+    """Show a few whole rows of every stored table; the result has the row counts."""
+    for name in stored_tables(spark, database):
+        preview(spark.table(f"{database}.{name}"), rows).show(truncate=False, vertical=True)
+    return audit_tables(spark, database)

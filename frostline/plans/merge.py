@@ -4,10 +4,10 @@
 batch with the batch's distinct rows for that key, adds rows for new keys and
 keeps all other rows unchanged, repeats included. Keys compare exactly; a
 null key never matches, so null-keyed batch rows are added. The new content
-is computed from the stored table and the batch and swapped in through a
-staging table, so readers see either the old table or the new one.
+is computed from the stored table and the batch and written beside it, so
+readers see either the old rows or the new ones.
 
-Plan: one anti-join of the stored rows against the batch's distinct keys
+Plan: one anti-join of the stored rows against the batch's keys
 (shuffled on the key, or broadcast when Spark measures the key set as small)
 and a union with the deduplicated batch.
 """
@@ -22,7 +22,7 @@ from frostline.plans.tables import materialize, qualified, table_comment
 
 def merged_rows(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Current rows whose key is not updated, plus the distinct update rows."""
-    updated_keys = updates.select(key).where(F.col(key).isNotNull()).distinct()
+    updated_keys = updates.select(key).where(F.col(key).isNotNull())
     kept = current.join(updated_keys, key, "left_anti").select(*current.columns)
     return kept.unionByName(updates.select(*current.columns).distinct())
 

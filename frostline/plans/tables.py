@@ -1,11 +1,10 @@
 """Table lifecycle: materialized views, streaming tables, refresh and full refresh.
 
 * A **materialized view** stores a batch result; each refresh replaces all of
-  its rows. The new content is written to a staging table first and swapped in
-  by drop-and-rename, so a failed rebuild leaves the previous table readable
-  and readers never see a half-written table (between the drop and the rename
-  the name briefly resolves to no table at all). The comment is set on the
-  staging table, so it survives the swap.
+  its rows. Every version is written to a folder of its own and the table is
+  then pointed at it, so the name always resolves to a whole version: a failed
+  rebuild changes nothing, and running reads keep the files they began with.
+  Earlier versions stay in storage until its owner clears them.
 * A **streaming table** appends what a streaming query reads. Its progress
   lives in a checkpoint folder that is recorded in the table's properties, so
   table and checkpoint always travel as a pair: a later run resumes where the
@@ -46,23 +45,50 @@ def set_comment(spark: SparkSession, name: str, comment: str | None) -> None:
         spark.sql(f"COMMENT ON TABLE {name} IS {sql_string(comment)}")
 
 
+def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
+    if properties:
+        pairs = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+
+
 def materialize(
-    df: DataFrame, table: str, database: str | None = None, comment: str | None = None
+    df: DataFrame,
+    table: str,
+    database: str | None = None,
+    comment: str | None = None,
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Replace the stored rows of ``table`` with the batch result ``df``; return the table.
 
-    The previous comment is kept when none is given.
+    The previous comment is kept when none is given. Comment and properties are
+    set before the rows change. Only a result with other columns than the
+    stored ones needs the table to be created anew.
     """
     if df.isStreaming:
         raise ValueError(f"{table}: a materialized view needs a batch query, not a stream")
     spark = df.sparkSession
     target = qualified(database, table)
-    staging = qualified(database, f"{table}__staging_{uuid.uuid4().hex[:8]}")
-    keep_comment = comment if comment is not None else table_comment(spark, target)
-    df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
-    set_comment(spark, staging, keep_comment)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    base = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{base.rstrip('/')}/{table}-versions/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    comment = comment if comment is not None else table_comment(spark, target)
+
+    def columns(schema) -> list[tuple]:
+        return [(f.name, f.dataType.simpleString()) for f in schema]
+
+    stored = table_exists(spark, target)
+    if stored and columns(spark.table(target).schema) != columns(df.schema):
+        spark.sql(f"DROP TABLE {target}")
+        stored = False
+    if stored:
+        set_comment(spark, target, comment)
+        set_properties(spark, target, properties or {})
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_string(folder)}")
+        spark.catalog.refreshTable(target)
+    else:
+        spark.catalog.createTable(
+            target, path=folder, source="parquet", schema=df.schema, description=comment, **(properties or {})
+        )
     return spark.table(target)
 
 
@@ -142,10 +168,7 @@ def prepare_streaming_table(
     if checkpoint is None:
         checkpoint = _new_checkpoint(storage, table)
         spark.catalog.createTable(target, source="parquet", schema=df.schema)
-        spark.sql(
-            f"ALTER TABLE {target} SET TBLPROPERTIES "
-            f"({sql_string(CHECKPOINT_PROPERTY)} = {sql_string(checkpoint)})"
-        )
+        set_properties(spark, target, {CHECKPOINT_PROPERTY: checkpoint})
     set_comment(spark, target, comment)
     return target, checkpoint
 
@@ -181,8 +204,3 @@ def append_stream(
     )
     run_to_completion(query)
     return df.sparkSession.table(target)
-
-
-def refresh_table(spark: SparkSession, name: str) -> None:
-    """Drop cached file listings of a table so the next read sees new files."""
-    spark.catalog.refreshTable(name)

@@ -31,7 +31,7 @@ from frostline.plans.tables import (
     materialize,
     qualified,
     run_to_completion,
-    sql_string,
+    set_properties,
     table_exists,
 )
 from frostline.schema import (
@@ -196,12 +196,17 @@ def maintain_aggregate_sql(
     query_text = WAREHOUSE_TEMPERATURE_SQL.format(readings="{readings}", sensors=qualified(database, DIM_SENSORS))
     result = spark.sql(query_text, readings=spark.readStream.table(qualified(database, FACT_READINGS)))
 
+    # The table is paired with the checkpoint before the query starts, so that a run
+    # that breaks off at any point is taken up again with the state it had reached.
+    paired = {CHECKPOINT_PROPERTY: checkpoint}
+    if table_exists(spark, target):
+        set_properties(spark, target, paired)
+    else:
+        empty = spark.createDataFrame([], "location string, max_temperature double")
+        materialize(empty, FACT_WAREHOUSE_TEMPERATURE, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE, paired)
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        materialize(batch, FACT_WAREHOUSE_TEMPERATURE, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE)
-        spark.sql(
-            f"ALTER TABLE {target} SET TBLPROPERTIES "
-            f"({sql_string(CHECKPOINT_PROPERTY)} = {sql_string(checkpoint)})"
-        )
+        materialize(batch, FACT_WAREHOUSE_TEMPERATURE, database, COMMENT_FACT_WAREHOUSE_TEMPERATURE, paired)
 
     query = (
         result.writeStream.outputMode("complete")
@@ -211,13 +216,6 @@ def maintain_aggregate_sql(
         .start()
     )
     run_to_completion(query)
-    if not table_exists(spark, target):
-        materialize(
-            spark.createDataFrame([], "location string, max_temperature double"),
-            FACT_WAREHOUSE_TEMPERATURE,
-            database,
-            COMMENT_FACT_WAREHOUSE_TEMPERATURE,
-        )
     return spark.table(target)
 
 
@@ -227,11 +225,21 @@ def run_stream_sql(
     topic: topics.Topic,
     database: str,
     storage: str,
+    refresh: Iterable[str] | None = None,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Streaming job whose aggregate is a continuously maintained SQL query."""
-    create_table_as(
-        spark, DIM_SENSORS, f"SELECT * FROM parquet.`{sensors_path}`", database, COMMENT_DIM_SENSORS
-    )
-    ingest_readings(spark, topic, database, storage, full_refresh)
-    return maintain_aggregate_sql(spark, database, storage, full_refresh)
+    """Streaming job whose aggregate is a continuously maintained SQL query.
+
+    ``refresh`` names the tables to bring up to date (all by default); the
+    others keep their rows.
+    """
+    chosen = set(ALL_TABLES) if full_refresh else _selected(refresh)
+    if DIM_SENSORS in chosen:
+        create_table_as(
+            spark, DIM_SENSORS, f"SELECT * FROM parquet.`{sensors_path}`", database, COMMENT_DIM_SENSORS
+        )
+    if FACT_READINGS in chosen:
+        ingest_readings(spark, topic, database, storage, full_refresh)
+    if FACT_WAREHOUSE_TEMPERATURE in chosen:
+        maintain_aggregate_sql(spark, database, storage, full_refresh)
+    return spark.table(qualified(database, FACT_WAREHOUSE_TEMPERATURE))

@@ -55,8 +55,9 @@ def build_session(
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored state: the session's ``spark.checkpoint.dir``.
 
-    When the session names none, a local folder is created and registered as
-    the checkpoint directory, which is only right for single-machine runs.
+    When a session on a single machine names none, a local folder is created
+    and registered as the checkpoint directory. On a cluster that is an error,
+    since executors would not see each other's files.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
@@ -67,6 +68,8 @@ def storage_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="frostline-")
     sc.setCheckpointDir(root)
     return root

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,9 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
 def _end_offsets(spark: SparkSession, topic: FolderTopic) -> dict[int, int]:
     try:
         ends = spark.read.parquet(f"{topic.path}/{OFFSETS_FOLDER}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     rows = ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).collect()
     return {r.partition: r.next_offset for r in rows}

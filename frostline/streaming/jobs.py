@@ -10,7 +10,7 @@ Sinks and their exactly-once story:
 
 * append to a file-backed table or folder: the file sink's commit log;
 * a table holding a complete result (counts, maxima, latest state): each
-  micro-batch replaces the table through a staging swap, so a replayed batch
+  micro-batch replaces the table's rows as a whole, so a replayed batch
   rewrites the same content;
 * two outputs of one query (readings and quarantine): each micro-batch
   overwrites only its own ``batch`` partition, so a replay replaces, never
@@ -130,16 +130,28 @@ def windowed_max_with_watermark(
     storage: str,
     delay: str = "2 hours",
     table: str = "hourly_max_temperature_final",
+    ahead: str = "1 hour",
 ) -> DataFrame:
     """Hourly maximum per location with bounded state: windows close at the watermark.
 
     Rows are emitted once, when the watermark (latest event time minus
     ``delay``) passes the end of their hour; messages arriving after that are
     dropped, which is what keeps the state bounded.
+
+    A reading dated more than ``ahead`` after its broker time has a wrong clock.
+    It would move the watermark past everything that follows, so it goes to the
+    table ``<table>_ahead`` instead.
     """
-    decoded = decoded_stream(spark, topic).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    decoded = topics.read_stream(spark, topic).select(
+        F.col("timestamp").alias("broker_time"), *decoded_columns(F.col("value"))
+    )
+    decoded = decoded.withColumn("event_time", parse_event_time(F.col("timestamp")))
+    early = F.col("event_time") > F.col("broker_time") + F.expr(f"INTERVAL {ahead}")
+    append_stream(
+        decoded.where(early), f"{table}_ahead", storage, database, "Readings dated well after they arrived"
+    )
     placed = (
-        decoded.where(F.col("event_time").isNotNull())
+        decoded.where(F.col("event_time").isNotNull() & ~F.coalesce(early, F.lit(False)))
         .withWatermark("event_time", delay)
         .join(temperature_sensors(sensors).select("sensor_id", "location"), "sensor_id")
     )

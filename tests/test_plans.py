@@ -39,4 +39,4 @@ def test_command_line_finds_every_job_module():
 
     assert find_job("max_temperature_by_location").__name__ == "max_temperature_by_location"
     assert find_job("stream_dedup_readings").__module__ == "frostline.jobs.streams"
-    assert find_job("generate_readings").__module__ == "frostline.jobs.primitives"
+    assert find_job("parquet_scan").__module__ == "frostline.jobs.primitives"

@@ -198,9 +198,9 @@ def test_heavy_hitters_with_few_counters_stay_within_error(spark):
     # A hot id among many rare ones, spread over several partitions.
     rows = [("hot",)] * 3000 + [(f"s{i % 700}",) for i in range(7000)]
     df = spark.createDataFrame(rows, "sensor_id string").repartition(5)
-    got = {r.sensor_id: r.est_count for r in sketches.heavy_hitter_sensors(df, share=0.05, counters=50).collect()}
+    got = {r.sensor_id: r.est_count for r in sketches.heavy_hitter_sensors(df, share=0.05).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 10000 / 51 <= got["hot"] <= 3000
+    assert 3000 - 10000 / 80 <= got["hot"] <= 3000
 
 
 def _clip(vals, k=3.0):
