@@ -150,7 +150,8 @@ def mix_sources(
         F.pmod(F.xxhash64(F.lit(seed), "source_no", "number"), F.lit(shards)).alias("shard"),
         F.concat_ws(":", "source_no", "number").alias("slot"),
     )
-    mix = parts.join(slots, ["source_no", "block"]).select("id", "shard", "slot", "round", "first_word", "words")
+    # made from a small table, the slots would be taken for small and broadcast, but they grow with the texts
+    mix = parts.join(slots.hint("merge"), ["source_no", "block"]).select("id", "shard", "slot", "round", "first_word", "words")
     return places, mix
 
 
