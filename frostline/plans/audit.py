@@ -34,8 +34,8 @@ def preview(df: DataFrame, n: int = 2, order_by: list[str] | None = None) -> Dat
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def print_report(spark: SparkSession, database: str, rows: int = 2) -> DataFrame:
+def print_report(spark: SparkSession, database: str, n: int = 2) -> DataFrame:
     """Show a few whole rows of every stored table; the result has the row counts."""
     for name in stored_tables(spark, database):
-        preview(spark.table(f"{database}.{name}"), rows).show(truncate=False, vertical=True)
+        preview(spark.table(f"{database}.{name}"), n).show(truncate=False, vertical=True)
     return audit_tables(spark, database)

@@ -36,6 +36,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stored table as it is now, also if a stream's own session has replaced its rows."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def table_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description if table_exists(spark, name) else None
 
@@ -84,12 +90,11 @@ def materialize(
         set_comment(spark, target, comment)
         set_properties(spark, target, properties or {})
         spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_string(folder)}")
-        spark.catalog.refreshTable(target)
     else:
         spark.catalog.createTable(
             target, path=folder, source="parquet", schema=df.schema, description=comment, **(properties or {})
         )
-    return spark.table(target)
+    return current_table(spark, target)
 
 
 def store_split(

@@ -28,6 +28,7 @@ from frostline.plans.tables import (
     CHECKPOINT_PROPERTY,
     append_stream,
     create_table_as,
+    current_table,
     materialize,
     qualified,
     run_to_completion,
@@ -216,7 +217,7 @@ def maintain_aggregate_sql(
         .start()
     )
     run_to_completion(query)
-    return spark.table(target)
+    return current_table(spark, target)
 
 
 def run_stream_sql(

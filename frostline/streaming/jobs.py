@@ -36,6 +36,7 @@ from frostline.functions.timeparse import parse_event_time, utc_day, utc_hour
 from frostline.operators.flagship import temperature_sensors
 from frostline.plans.tables import (
     append_stream,
+    current_table,
     materialize,
     qualified,
     run_to_completion,
@@ -76,7 +77,7 @@ def _replace_each_batch(
     target = qualified(database, table)
     if not table_exists(spark, target):
         materialize(spark.createDataFrame([], result.schema), table, database, comment)
-    return spark.table(target)
+    return current_table(spark, target)
 
 
 def dedup_ingest(
@@ -187,7 +188,7 @@ def latest_reading_upsert(
     def merge(batch: DataFrame, batch_id: int) -> DataFrame:
         incoming = _latest_rows(batch)
         if table_exists(spark, target):
-            incoming = _latest_rows(spark.table(target).unionByName(incoming))
+            incoming = _latest_rows(current_table(spark, target).unionByName(incoming))
         return incoming
 
     return _replace_each_batch(

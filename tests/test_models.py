@@ -4,6 +4,7 @@ import statistics
 from brute import group, is_finite, table
 from pyspark.sql import functions as F
 
+from frostline.jobs import analytics
 from frostline.jobs import models as jobs
 from frostline.operators import models
 from frostline.sources import tables
@@ -57,9 +58,12 @@ def test_forecast_covers_next_day(spark, sf001):
     by_location = group(got, lambda r: r.location)
     for rows in by_location.values():
         hours = sorted(r.forecast_hour for r in rows)
-        assert len(hours) == len(set(hours)) <= 24
-        assert hours[-1] - hours[0] <= dt.timedelta(hours=23)
-        assert all(1 <= r.n_days <= 7 for r in rows)
+        assert len(hours) == len(set(hours)) == 24
+        assert (hours[0], hours[-1]) == (dt.datetime(2024, 1, 22), dt.datetime(2024, 1, 22, 23))
+        assert all(0 <= r.n_days <= 7 for r in rows)
+    exact = analytics.hourly_max_temperature_by_location(spark, sf001)
+    week = exact.where("window_start >= '2024-01-15' AND window_start < '2024-01-22' AND NOT isnan(max_temperature)")
+    assert set(by_location) == {r.location for r in week.select("location").distinct().collect()}
 
 
 def _hourly_rows(sensor, days, shape):
