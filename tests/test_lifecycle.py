@@ -131,7 +131,7 @@ def test_catalog_audit_counts(spark, sf001, capsys):
         inputs.readings(spark, sf001), inputs.sensors(spark, sf001)
     ).count()
     assert got == [(DIM_SENSORS, n_sensors), (FACT_READINGS, n_readings), (FACT_WAREHOUSE_TEMPERATURE, n_locations)]
-    assert "Table: dim_sensors" in capsys.readouterr().out
+    assert "max_temperature" in capsys.readouterr().out
 
 
 def test_audit_of_empty_database(spark):
