@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ from pyspark.sql import DataFrame
 from frostline.llm.batches import map_texts
 from frostline.llm.token_counts import PIECES
 
-#: States, and encoded pieces, that a task remembers before it starts afresh.
+#: States that a task remembers before it starts afresh.
 MOST_STATES = 120_000
+#: Encoded pieces that a task remembers; those not seen lately go first.
 MOST_PIECES = 300_000
-#: Tokens or pieces worked on at a time within one document.
+#: Tokens decoded at a time within one document.
 BLOCK = 100_000
 
 _machines: dict[int, MergeTransducer] = {}
@@ -41,6 +44,21 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+class PackedPieces(dict):
+    """Token ids of pieces of text, as bytes of 32-bit integers; makes those that are missing."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= MOST_PIECES // 2:
+            self.older = self.copy()
+            self.clear()
+        packed = self.older.get(piece) or array("i", self.encode(piece.encode("utf-8", "replace"))).tobytes()
+        self[piece] = packed
+        return packed
+
+
 class MergeTransducer:
     """Encodes pieces of text with lazily made states; see the module's text."""
 
@@ -63,7 +81,7 @@ class MergeTransducer:
             self.token_at[node] = rank
         self.edges: dict[int, tuple[list[bytes], list[bytes]] | None] = {}
         self.joinable: dict[int, bool] = {}
-        self.packed: dict[str, bytes] = {}
+        self.packed = PackedPieces(self.encode)
         self.forget()
 
     def forget(self) -> None:
@@ -146,11 +164,13 @@ class MergeTransducer:
         if whole is None:
             raise ValueError("the vocabulary lacks single bytes or its ranks are not merge ranks")
         ways.append(whole)
-        settled = 0
-        first = ways[0][2]
-        while settled < len(first) and all(len(w[2]) > settled and w[2][settled] == first[settled] for w in ways):
-            settled += 1
-        made = tuple((node, last, pending[settled:]) for node, last, pending in ways)
+        settled, first = len(whole[2]), whole[2]
+        for _, _, pending in ways:
+            while pending[:settled] != first[:settled]:
+                settled -= 1
+        if settled:
+            ways = [(node, last, pending[settled:]) for node, last, pending in ways]
+        made = tuple(ways)
         target = self.state_ids.get(made)
         if target is None:
             target = self.state_ids[made] = len(self.states)
@@ -177,19 +197,7 @@ class MergeTransducer:
 
     def encode_text(self, text: str, split) -> np.ndarray:
         """Token ids of a text, as 32-bit integers; pieces seen before are looked up."""
-        packed, blocks = self.packed, []
-        pieces = split(text)
-        for k in range(0, len(pieces), BLOCK):
-            block = pieces[k : k + BLOCK]
-            found = list(map(packed.get, block))
-            if None in found:
-                if len(packed) > MOST_PIECES:
-                    packed.clear()
-                for piece in set(block).difference(packed):
-                    packed[piece] = np.array(self.encode(piece.encode("utf-8", "replace")), np.int32).tobytes()
-                found = map(packed.__getitem__, block)
-            blocks.append(b"".join(found))
-        return np.frombuffer(b"".join(blocks), np.int32)
+        return np.frombuffer(b"".join(map(self.packed.__getitem__, split(text))), np.int32)
 
 
 def decode(ids: np.ndarray, bytes_of: dict[int, bytes]) -> str:
