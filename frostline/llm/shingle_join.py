@@ -32,7 +32,7 @@ from frostline.llm.batches import connected_components, map_texts, store, text_s
 #: Odd multipliers that scatter hashes.
 SCATTER = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 #: Words whose hashes a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 class WordHashes(dict):
