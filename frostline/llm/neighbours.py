@@ -8,8 +8,9 @@ a neighbour's neighbour is likely a neighbour. That repeats until links hardly
 change. A search starts at the query's own links and always goes on from the
 nearest vectors not yet visited, until no nearer one turns up.
 
-Links and search use unit vectors in half precision; results are scored anew in
-double precision from the vectors as given.
+Links and search use unit vectors in single precision, which still tells apart
+the members of a group of near copies; results are scored anew in double
+precision from the vectors as given.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from frostline.llm.batches import store
 
 #: Most vectors in a block of the first graph.
 BLOCK = 512
+#: How far a score in single precision may be from the true one.
+ROUNDING = 1e-5
 
 
 def unit_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -44,7 +47,7 @@ def unit_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Data
             values = flat.reshape(batch.num_rows, size)
             norms = np.sqrt((values * values).sum(axis=1))
             good = np.flatnonzero(np.isfinite(norms) & (norms > 0))
-            unit = (values[good] / norms[good, None]).astype(np.float16)
+            unit = (values[good] / norms[good, None]).astype(np.float32)
             columns = [
                 batch.column("id").take(pa.array(good)),
                 pa.array([v.tobytes() for v in values[good] + 0.0], pa.binary()),
@@ -57,7 +60,7 @@ def unit_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Data
 
 
 def unpack(units: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(units), np.float16).reshape(len(units), -1).astype(np.float32)
+    return np.frombuffer(b"".join(units), np.float32).reshape(len(units), -1)
 
 
 def nearest(links: DataFrame, count: int) -> DataFrame:
@@ -264,8 +267,10 @@ def nearest_neighbours(
     found = search(graph, points, asked.select(F.col("first").alias("id")).distinct())
     itself = asked.select(F.col("first").alias("a"), F.col("first").alias("b"), F.lit(1.0).cast("float").alias("score"))
     order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    # a few more than asked for, since half precision may confuse near equals
-    found = found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= 2 * count + 2).drop("nth")
+    # all that may be among the nearest once they are scored in double precision
+    last = F.min(F.when(F.col("nth") <= count, F.col("score"))).over(Window.partitionBy("a"))
+    found = found.withColumn("nth", F.row_number().over(order)).withColumn("last", last)
+    found = found.where(F.col("score") >= F.col("last") - ROUNDING).drop("nth", "last")
     found = found.unionByName(itself.distinct()).select("a", "b")
 
     # of equal vectors, only the lowest ids can be among the nearest

@@ -226,6 +226,20 @@ def test_neighbours_are_mostly_the_nearest(spark):
     assert copies == [999, 1000, 1001, 1002, 1003]
 
 
+def test_neighbours_within_a_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((1000, 16))
+    vectors[:300] = vectors[0] + 0.01 * rng.standard_normal((300, 16))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") < 20, links=16).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    scores = unit[:20] @ unit.T
+    scores[range(20), range(20)] = -2
+    nearest = {(q, int(k)) for q in range(20) for k in np.argsort(-scores[q])[:5]}
+    assert len(nearest & {(r.query_id, r.vec_id) for r in got}) >= 95
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
