@@ -129,8 +129,12 @@ def pair_batches(found: Iterator[tuple], keep: int) -> Iterator[pa.RecordBatch]:
 LINK = "a long, b long, score float"
 
 
-def first_graph(points: DataFrame, count: int, links: int, trees: int, seed: int) -> DataFrame:
-    """Links within blocks of vectors that random planes leave together."""
+def dealt_cells(points: DataFrame, count: int, trees: int, seed: int) -> DataFrame:
+    """Rows (cell, place, id, unit), in order within each task: vectors on the same side of random planes share a cell.
+
+    A group of near copies falls into one cell, so cells are dealt out by ranges
+    of place, and a large one is spread over many tasks.
+    """
     bits = max(0, int(np.log2(max(1, count / BLOCK))) - 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +151,18 @@ def first_graph(points: DataFrame, count: int, links: int, trees: int, seed: int
                     [columns[0], columns[1], batch.column("id"), batch.column("unit")], ["cell", "place", "id", "unit"]
                 )
 
+    placed = points.mapInArrow(place, "cell long, place double, id long, unit binary")
+    return placed.repartitionByRange("cell", "place").sortWithinPartitions("cell", "place")
+
+
+def first_graph(points: DataFrame, count: int, links: int, trees: int, seed: int) -> DataFrame:
+    """Links within blocks of vectors that random planes leave together."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = grouped(batches, ("cell",), BLOCK)
         return pair_batches((best_pairs(np.array(b["id"]), unpack(b["unit"]), links) for b in blocks), links)
 
-    placed = points.mapInArrow(place, "cell long, place double, id long, unit binary")
-    dealt = placed.repartition("cell").sortWithinPartitions("cell", "place")
-    return nearest(dealt.mapInArrow(link, LINK), links)
+    return nearest(dealt_cells(points, count, trees, seed).mapInArrow(link, LINK), links)
 
 
 def improved(graph: DataFrame, points: DataFrame, links: int, nth: int) -> DataFrame:

@@ -240,6 +240,21 @@ def test_neighbours_within_a_group_of_near_copies(spark):
     assert len(nearest & {(r.query_id, r.vec_id) for r in got}) >= 95
 
 
+def test_a_large_cell_is_spread_over_tasks(spark):
+    rng = np.random.default_rng(6)
+    vectors = 1 + 0.001 * rng.standard_normal((4000, 8))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    points = neighbours.unit_vectors(table, "vec_id", "embedding").select("id", "unit")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = neighbours.dealt_cells(points, 4000, trees=1, seed=11).select("cell", F.spark_partition_id().alias("task"))
+        tasks = dealt.groupBy("cell", "task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 1000
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
