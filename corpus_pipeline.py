@@ -15,6 +15,9 @@ from frostline.llm import byte_pairs, lines, mixing, quality, shingle_join
 from frostline.llm.batches import store, table
 from frostline.llm.queries import vocabulary
 
+#: Words in a block of the mix.
+CONTEXT_WORDS = 2048
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text the quality model, learned from ``labels``, does not reject."""
@@ -37,8 +40,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The words that the mix by source weight takes; a document taken twice gives two rows."""
-    _, mix = mixing.mix_sources(docs)
+    """The words that the mix by source weight takes; a document taken twice gives two rows.
+
+    Blocks are as long as a training context, so that most documents stay whole.
+    """
+    _, mix = mixing.mix_sources(docs, block_words=CONTEXT_WORDS)
     mixed = mixing.mixed_documents(docs, mix)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -97,9 +97,10 @@ def mix_sources(
     )
     targets = store(
         targets.withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-        # whole slots whose words come nearest to the target
+        # whole slots whose words come nearest to the target, but never none of a source that has one
         .withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))))
-        .withColumn("slots", F.least(F.col("slots").cast("long"), most * F.col("blocks"))),
+        .withColumn("slots", F.greatest(F.col("slots").cast("long"), (F.col("target") > 0).cast("long")))
+        .withColumn("slots", F.least("slots", most * F.col("blocks"))),
         "targets",
     )
     earlier = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
@@ -164,11 +165,11 @@ def words_taken(places: DataFrame, mix: DataFrame, id_column: str = "doc_id") ->
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents as the mix takes them: one row for each round that takes part of a document.
+    """The documents as the mix takes them: one row for each unbroken run of words that a round takes.
 
-    A row has the columns of ``docs`` and the words taken in that round, as
-    they stand in the text; parts that don't touch are put on lines of their
-    own. A document taken whole keeps its text as it is.
+    A row has the columns of ``docs`` and the words of its run, as they stand in
+    the text. Runs that don't touch are never joined, since what stood between
+    them is missing. A document taken whole keeps its text as it is.
     """
     runs = mix.groupBy(F.col("id").alias("taken_id"), "round").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("taken_runs")
@@ -176,7 +177,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
     joined = docs.join(runs, F.col(id_column) == F.col("taken_id")).drop("taken_id", "round")
     word, names = regex.compile(WORD), docs.columns
 
-    def cut(text: str, runs: list[dict]) -> str:
+    def cut(text: str, runs: list[dict]) -> list[str]:
         spans = [m.span() for m in word.finditer(text)]
         joined: list[list[int]] = []
         for run in runs:
@@ -186,13 +187,15 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
             else:
                 joined.append([first, end])
         if joined == [[0, len(spans)]]:
-            return text
-        return "\n".join(text[spans[a][0] : spans[b - 1][1]] for a, b in joined)
+            return [text]
+        return [text[spans[a][0] : spans[b - 1][1]] for a, b in joined]
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, runs = (batch.column(c).to_pylist() for c in (text_column, "taken_runs"))
-        columns = [batch.column(c) for c in names]
-        columns[names.index(text_column)] = pa.array(map(cut, texts, runs), pa.string())
+        parts = [cut(text, taken) for text, taken in zip(texts, runs)]
+        rows = pa.array([row for row, own in enumerate(parts) for _ in own], pa.int64())
+        columns = [rows if c == text_column else batch.column(c).take(rows) for c in names]
+        columns[names.index(text_column)] = pa.array([part for own in parts for part in own], pa.string())
         return pa.RecordBatch.from_arrays(columns, names)
 
     return map_texts(joined, {c: c for c in [*names, "taken_runs"]}, text_column, each, docs.schema)

@@ -12,6 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from frostline.llm import (
     byte_pairs,
     fingerprints,
@@ -162,6 +163,21 @@ def test_mix_reaches_its_targets(spark, texts):
     assert {r.score for r in mixed} == {"kept"}
 
 
+def test_runs_that_do_not_touch_are_rows_of_their_own(spark):
+    docs = documents(spark, ["a b  c d e f\tg h"])
+    mix = spark.createDataFrame([(0, 0, 0, 2), (0, 0, 2, 1), (0, 0, 6, 2), (0, 1, 0, 8)], "id long, round int, first_word long, words long")
+    mixed = mixing.mixed_documents(docs, mix).collect()
+    assert sorted(r.text for r in mixed) == ["a b  c", "a b  c d e f\tg h", "g h"]
+
+
+def test_most_documents_stay_whole_in_the_mix(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 200) for _ in range(120)]
+    docs = documents(spark, texts).withColumn("source", F.lit("s")).withColumn("n_chars", F.length("text"))
+    mixed = [r.text for r in corpus_pipeline.mix_by_source(spark, docs, "").collect()]
+    assert set(texts) <= set(mixed) and sum(t in set(texts) for t in mixed) > 0.85 * len(mixed)
+
+
 def test_boilerplate_lines_stay_once(spark):
     texts = [f"own line {k}\nmenu and login\n\nshared by few {k % 4}" for k in range(40)] + [None, ""]
     got = {r.doc_id: r for r in lines.remove_common_lines(documents(spark, texts), least_sites=10).collect()}
