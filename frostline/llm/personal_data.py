@@ -3,7 +3,7 @@
 Four kinds have a format that can be checked: e-mail addresses, IP addresses,
 payment cards and international phone numbers. Beyond these, generators with
 high recall propose spans that overlap freely: any word with digits or an at
-sign, and any run of digit groups. Boosted trees judge each by its format and
+sign, any run of digit groups, and any value of a credential. Boosted trees judge each by its format and
 its surroundings, and a threshold calibrated on spans kept from training picks
 those to report. The trees learn from the checked formats and from values
 assigned to a name that stands for a credential, so they also find addresses,
@@ -39,10 +39,13 @@ HINTS = {
 }
 #: Words with a digit or at sign, and runs of digit groups; both at least six characters long.
 PROPOSALS = (
-    r"""(?<![^\s"'<>|,;=])[^\s"'<>|,;=0-9@]*+[0-9@][^\s"'<>|,;=]{5,}+""",
+    r"""(?<![^\s"'<>|,;=])(?=[^\s"'<>|,;=0-9@]*+[0-9@])[^\s"'<>|,;=]{6,}+""",
     r"[+(]?[0-9][0-9().\x20-]{4,}[0-9]",
 )
-CREDENTIAL = r"(?i)(?:token|key|secret|password|passwd|pwd)\s*[=:]\s*[\"']?$"
+#: The name of a credential and what leads to its value.
+NAMED = r"(?i)(?:token|key|secret|password|passwd|pwd)\s*+[=:]\s*+[\"']?"
+CREDENTIAL = NAMED + "$"
+ASSIGNED = NAMED + r"""([^\s"'<>|,;=]++)"""
 #: Characters of text on either side that features may look at.
 AROUND = 20
 
@@ -96,9 +99,19 @@ def find_formats(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), spans).otherwise(F.filter(located(F.lit(""), "x"), lambda s: F.lit(False)))
 
 
+def assigned(text: Column) -> Column:
+    """Values that follow the name of a credential, whatever they look like."""
+
+    def value(span: Column) -> Column:
+        match = F.regexp_extract(span["match"], ASSIGNED, 1)
+        return F.struct((span["end"] - F.length(match)).alias("start"), span["end"].alias("end"), match.alias("match"))
+
+    return F.transform(located(text, ASSIGNED), value)
+
+
 def proposals(text: Column) -> Column:
     """Spans that may be personal data, with the text around them."""
-    spans = F.concat(*(located(text, p) for p in PROPOSALS))
+    spans = F.array_distinct(F.concat(*(located(text, p) for p in PROPOSALS), assigned(text)))
 
     def around(span: Column) -> Column:
         begin = F.greatest(span["start"] - AROUND, F.lit(0))
@@ -180,7 +193,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts have no spans; null and repeated ids are kept as they are.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    hinted = text.rlike("[0-9@]")
+    hinted = text.rlike("[0-9@]") | text.rlike(NAMED)
     found = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(text).alias("text_hash"),

@@ -201,6 +201,14 @@ def test_checked_formats_are_found_with_their_places(spark):
     assert not got[2].email and not got[3].other
 
 
+def test_credentials_are_proposed_whatever_they_look_like(spark):
+    # made-up credentials
+    text = "é😀 password=Winter2024, token: abcdefgh12 and secret = 'snowfall' but pwd:ab, a1b2c3 yes a1b2c no"
+    spans = spark.createDataFrame([(text,)], "text string").select(F.explode(personal_data.proposals(F.col("text"))).alias("s"))
+    got = {text[r.start : r.end] for r in spans.select("s.*").collect()}
+    assert got == {"Winter2024", "abcdefgh12", "snowfall", "ab", "a1b2c3"}
+
+
 def test_languages_and_quality_of_texts_not_learned_from(spark):
     rng, other = random.Random(8), "der die und ein mit auf schnee eis wind see fluss kalt warm stein baum weg".split()
     texts, langs, labels = list(ODD[:3]), {0: None, 1: "en", 2: None}, {}
