@@ -109,8 +109,29 @@ def assigned(text: Column) -> Column:
     return F.transform(located(text, ASSIGNED), value)
 
 
+def format_features(match: Column) -> dict[str, Column]:
+    """What a span looks like, in numbers."""
+    size = F.greatest(F.length(match), F.lit(1))
+
+    def share(characters: str) -> Column:
+        return F.length(F.regexp_replace(match, f"[^{characters}]", "")) / size
+
+    return {
+        "f_length": F.length(match).cast("double"),
+        "f_digits": share("0-9"),
+        "f_hex": share("0-9a-f"),
+        "f_letters": share("A-Za-z"),
+        "f_dots": share("."),
+        "f_breaks": share(r"\x20()-"),
+        "f_groups": F.size(F.split(match, "[^0-9]+")).cast("double"),
+        "f_at": match.contains("@").cast("double"),
+        "f_plus": match.startswith("+").cast("double"),
+        "f_turns": F.length(F.regexp_replace(match, "[0-9]+|[^0-9]+", "x")) / size,
+    }
+
+
 def proposals(text: Column) -> Column:
-    """Spans that may be personal data, with the text around them."""
+    """Spans that may be personal data, with their format features, a hash and the text around them."""
     spans = F.array_distinct(F.concat(*(located(text, p) for p in PROPOSALS), assigned(text)))
 
     def around(span: Column) -> Column:
@@ -118,9 +139,10 @@ def proposals(text: Column) -> Column:
         return F.struct(
             span["start"].alias("start"),
             span["end"].alias("end"),
-            F.substring(span["match"], F.lit(1), F.lit(200)).alias("match"),
+            F.xxhash64(span["match"]).alias("match_hash"),
             F.substring(text, begin + 1, span["start"] - begin).alias("before"),
             F.substring(text, span["end"] + 1, F.lit(AROUND)).alias("after"),
+            *(value.alias(name) for name, value in format_features(span["match"]).items()),
         )
 
     return F.transform(spans, around)
@@ -128,28 +150,15 @@ def proposals(text: Column) -> Column:
 
 def with_features(spans: DataFrame) -> DataFrame:
     """Format and context features of proposed spans, as one vector."""
-    match, size = F.col("match"), F.greatest(F.length("match"), F.lit(1))
-
-    def share(characters: str) -> Column:
-        return F.length(F.regexp_replace(match, f"[^{characters}]", "")) / size
-
+    formats = list(format_features(F.lit("")))
     values = {
-        "f_length": (F.col("end") - F.col("start")).cast("double"),
-        "f_digits": share("0-9"),
-        "f_hex": share("0-9a-f"),
-        "f_letters": share("A-Za-z"),
-        "f_dots": share("."),
-        "f_breaks": share(r"\x20()-"),
-        "f_groups": F.size(F.split(match, "[^0-9]+")).cast("double"),
-        "f_at": F.col("match").contains("@").cast("double"),
-        "f_plus": F.col("match").startswith("+").cast("double"),
-        "f_turns": F.length(F.regexp_replace(match, "[0-9]+|[^0-9]+", "x")) / size,
         "f_assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
         "f_quoted": F.col("before").rlike("[\"']$").cast("double"),
         "f_word_before": F.col("before").rlike(r"\p{L}\s$").cast("double"),
         "f_word_after": F.col("after").rlike(r"^\s\p{L}").cast("double"),
     }
-    return VectorAssembler(inputCols=list(values), outputCol="features").transform(spans.withColumns(values)).drop(*values)
+    names = [*formats, *values]
+    return VectorAssembler(inputCols=names, outputCol="features").transform(spans.withColumns(values)).drop(*names)
 
 
 def judge(spans: DataFrame, most_spans: int = 20_000, precision: float = 0.95) -> DataFrame:
@@ -164,7 +173,7 @@ def judge(spans: DataFrame, most_spans: int = 20_000, precision: float = 0.95) -
     counts = {r["label"]: r["count"] for r in spans.groupBy("label").count().collect()}
     if len(counts) < 2:
         return spans.limit(0)
-    draw = F.pmod(F.xxhash64("match", "before", "after"), F.lit(1_000_000)) / 1e6
+    draw = F.pmod(F.xxhash64("match_hash", "before", "after"), F.lit(1_000_000)) / 1e6
     rate = min(1.0, most_spans / sum(counts.values()))
     sample = store(spans.where(draw < rate).withColumn("calibrates", draw < rate / 5), "sample")
     learned = sample.where("not calibrates")

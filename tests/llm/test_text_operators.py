@@ -209,6 +209,14 @@ def test_credentials_are_proposed_whatever_they_look_like(spark):
     assert got == {"Winter2024", "abcdefgh12", "snowfall", "ab", "a1b2c3"}
 
 
+def test_long_spans_are_judged_as_a_whole(spark):
+    # a made-up address
+    text = "x" * 300 + "12@example.com"
+    rows = spark.createDataFrame([(text,)], "text string").select(F.explode(personal_data.proposals(F.col("text"))).alias("s"))
+    (span,) = rows.select("s.*").collect()
+    assert span.f_at == 1 and span.f_digits == 2 / len(text) and span.f_length == len(text)
+
+
 def test_languages_and_quality_of_texts_not_learned_from(spark):
     rng, other = random.Random(8), "der die und ein mit auf schnee eis wind see fluss kalt warm stein baum weg".split()
     texts, langs, labels = list(ODD[:3]), {0: None, 1: "en", 2: None}, {}
