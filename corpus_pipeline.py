@@ -43,9 +43,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """The words that the mix by source weight takes; a document taken twice gives two rows.
 
     Blocks are as long as a training context, so that most documents stay whole.
+    Documents are mixed by a row key, since ids may be missing or repeated.
     """
-    _, mix = mixing.mix_sources(docs, block_words=CONTEXT_WORDS)
-    mixed = mixing.mixed_documents(docs, mix)
+    keyed = store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    _, mix = mixing.mix_sources(keyed, block_words=CONTEXT_WORDS, id_column="row_key")
+    mixed = mixing.mixed_documents(keyed, mix, id_column="row_key").drop("row_key")
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

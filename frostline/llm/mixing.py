@@ -73,23 +73,25 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Mix documents; returns their places and the mix.
 
-    Places: (id, source_no, source_size, target, size, begin), one row for each
-    row of ``docs``; ``begin`` is where its words start in its source's blocks.
-    Mix: (id, shard, slot, round, first_word, words), one row for each part of
+    Places: (row, id, source_no, source_size, target, size, begin), one row for
+    each row of ``docs``, numbered by ``row``; ``begin`` is where its words start
+    in its source's blocks. Mix: (row, id, shard, slot, round, first_word, words), one row for each part of
     a document in a slot; ``round`` counts earlier uses of the same block.
 
     Sources take ``weights`` in turn, in the order of their names, null last.
     Running sums are taken within ``lanes`` parts of each source, so a source
     with a third of all documents is spread out. Null and empty texts have no
-    words and are never taken. Rows with the same id are places of their own,
-    but their parts in the mix can't be told apart.
+    words and are never taken. Rows with the same id or none are places of their
+    own, which ``row`` tells apart.
     """
     sized = docs.select(
         F.col(id_column).alias("id"),
         F.col(source_column).alias("source"),
         word_count(F.col(text_column)).alias("size"),
-        F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(lanes)).alias("lane"),
     )
+    # rows without an id are spread by size
+    lane = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("size")), F.lit(seed)), F.lit(lanes))
+    sized = sized.withColumn("lane", lane)
     sized = store(sized, "sizes")
     by_lane = sized.groupBy("source", "lane").agg(F.sum("size").alias("lane_size"))
     targets = source_targets(
@@ -118,12 +120,13 @@ def mix_sources(
             "id", "source_no", "source_size", "target", "size", (F.col("start") + F.col("upto") - F.col("size")).alias("begin")
         )
     )
-    places = store(places, "places")
+    places = store(places.select(F.monotonically_increasing_id().alias("row"), "*"), "places")
 
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
-    parts = places.where("size > 0").select("id", "source_no", "begin", "size", F.explode(F.sequence(first, last)).alias("block"))
+    parts = places.where("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
     start = F.greatest("begin", F.col("block") * block_words)
     parts = parts.select(
+        "row",
         "id",
         "source_no",
         "block",
@@ -152,14 +155,14 @@ def mix_sources(
         F.concat_ws(":", "source_no", "number").alias("slot"),
     )
     # made from a small table, the slots would be taken for small and broadcast, but they grow with the texts
-    mix = parts.join(slots.hint("merge"), ["source_no", "block"]).select("id", "shard", "slot", "round", "first_word", "words")
-    return places, mix
+    mix = parts.join(slots.hint("merge"), ["source_no", "block"])
+    return places, mix.select("row", "id", "shard", "slot", "round", "first_word", "words")
 
 
 def words_taken(places: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Rows (id, size, source_size, target, taken) for each document; ``taken`` counts repeats."""
-    taken = mix.groupBy(F.col("id").alias("taken_id")).agg(F.sum("words").alias("taken"))
-    return places.join(taken, F.col("id") == F.col("taken_id"), "left").select(
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    return places.join(taken, "row", "left").select(
         F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
@@ -169,7 +172,8 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
 
     A row has the columns of ``docs`` and the words of its run, as they stand in
     the text. Runs that don't touch are never joined, since what stood between
-    them is missing. A document taken whole keeps its text as it is.
+    them is missing. A document taken whole keeps its text as it is. The id must
+    be there and differ for each row; where it may not, mix by a row key.
     """
     runs = mix.groupBy(F.col("id").alias("taken_id"), "round").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("taken_runs")

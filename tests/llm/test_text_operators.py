@@ -178,6 +178,15 @@ def test_most_documents_stay_whole_in_the_mix(spark):
     assert set(texts) <= set(mixed) and sum(t in set(texts) for t in mixed) > 0.85 * len(mixed)
 
 
+def test_documents_without_an_id_of_their_own_are_mixed(spark):
+    rows = [(k, t, "en", "s", "kept") for k, t in ((None, "a b c"), (None, "d e"), (7, "f g h i"), (7, "j"))]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("n_chars", F.length("text"))
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {(r[0], r[1]) for r in rows}
+    taken = mixing.words_taken(*mixing.mix_sources(docs)).collect()
+    assert sorted(r.size for r in taken) == [1, 2, 3, 4] and all(r.taken in (r.size, 2 * r.size) for r in taken)
+
+
 def test_boilerplate_lines_stay_once(spark):
     texts = [f"own line {k}\nmenu and login\n\nshared by few {k % 4}" for k in range(40)] + [None, ""]
     got = {r.doc_id: r for r in lines.remove_common_lines(documents(spark, texts), least_sites=10).collect()}
