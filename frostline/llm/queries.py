@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import byte_pairs, fingerprints, language, lines, mixing, neighbours, personal_data, quality, shingle_join, token_counts
+from frostline.llm import byte_pairs, fingerprints, language, lines, mixing, neighbours, pages, personal_data, quality, shingle_join, token_counts
 from frostline.llm.batches import table
 
 
@@ -94,3 +94,8 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by nine tenths of three-word sequences."""
     return shingle_join.near_duplicates(table(spark, data_dir, "documents"), width=3, least=0.9)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without markup, menus, adverts and the like."""
+    return pages.extract_main_text(table(spark, data_dir, "pages"))
