@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 SENSORS = "sensors"
 READINGS = "readings"
 READING_MESSAGES = "reading_messages"
+REGISTRY_BATCHES = "registry_batches"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sensors", "readings", "reading_messages", "customer", "events")
+TABLES = ("sensors", "readings", "reading_messages", "registry_batches", "customer", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
