@@ -30,9 +30,9 @@ from frostline.llm.batches import map_texts
 from frostline.llm.token_counts import PIECES
 
 #: States that a task remembers before it starts afresh.
-MOST_STATES = 120_000
+MOST_STATES = 400_000
 #: Encoded pieces that a task remembers; those not seen lately go first.
-MOST_PIECES = 300_000
+MOST_PIECES = 600_000
 #: Tokens decoded at a time within one document.
 BLOCK = 100_000
 
