@@ -14,10 +14,12 @@ Everything runs as DataFrame functions and Spark ML; no Python runs on data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.batches import store
@@ -77,20 +79,62 @@ def is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern from left to right with code point offsets: array of (start, end, match)."""
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def located(text: Column, pattern: str, around: bool = False) -> Column:
+    """Matches of a pattern from left to right with code point offsets: array of (start, end, match).
+
+    With ``around``, also the ends of what lies ``before`` and ``after`` each
+    match, as far as the match next to it. They come from the parts between
+    matches, since cutting them from the text would go through all of it.
+
+    Offsets are sums of all lengths before. They are summed up by blocks first,
+    so a text with very many matches takes little more time for each.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
-    long = F.transform(found, F.length)
 
-    def total(lengths: Column, upto: Column) -> Column:
-        return F.aggregate(F.slice(lengths, F.lit(1), upto), F.lit(0), lambda a, b: a + b)
+    def total(lengths: Column, begin: Column, size: Column) -> Column:
+        return F.aggregate(F.slice(lengths, begin + 1, size), F.lit(0), lambda a, b: a + b)
+
+    def places(parts: Column) -> Column:
+        steps = F.zip_with(
+            F.slice(parts["between"], F.lit(1), F.size(parts["found"])), parts["found"], lambda gap, m: gap + F.length(m)
+        )
+        side = F.greatest(F.ceil(F.sqrt(F.size(parts["found"]))).cast("int"), F.lit(1))
+
+        def with_blocks(known: Column) -> Column:
+            blocks = F.transform(
+                F.sequence(F.lit(0), known["side"] - 1), lambda b: total(known["steps"], b * known["side"], known["side"])
+            )
+            sums = bound(
+                blocks,
+                lambda own: F.transform(F.sequence(F.lit(0), known["side"] - 1), lambda b: total(own, F.lit(0), b)),
+            )
+
+            def place(sums: Column) -> Column:
+                def one(match: Column, k: Column) -> Column:
+                    block = F.floor(k / known["side"]).cast("int")
+                    before = F.get(sums, block) + total(known["steps"], block * known["side"], k % known["side"])
+                    start = before + F.get(parts["between"], k)
+                    span = [start.alias("start"), (start + F.length(match)).alias("end"), match.alias("match")]
+                    if around:
+                        earlier, later = (F.coalesce(F.get(parts["found"], n), F.lit("")) for n in (k - 1, k + 1))
+                        gaps = F.get(parts["between"], k), F.get(parts["between"], k + 1)
+                        span.append(F.right(F.concat(earlier, gaps[0]), F.lit(AROUND)).alias("before"))
+                        span.append(F.left(F.concat(gaps[1], later), F.lit(AROUND)).alias("after"))
+                    return F.struct(*span)
+
+                return F.transform(parts["found"], one)
 
-    def place(match: Column, k: Column) -> Column:
-        start = total(between, k + 1) + total(long, k)
-        return F.struct(start.alias("start"), (start + F.length(match)).alias("end"), match.alias("match"))
+            return bound(sums, place)
 
-    return F.transform(found, place)
+        return bound(F.struct(steps.alias("steps"), side.alias("side")), with_blocks)
+
+    return bound(F.struct(found.alias("found"), between.alias("between")), places)
 
 
 def find_formats(text: Column, kind: str) -> Column:
@@ -104,9 +148,16 @@ def assigned(text: Column) -> Column:
 
     def value(span: Column) -> Column:
         match = F.regexp_extract(span["match"], ASSIGNED, 1)
-        return F.struct((span["end"] - F.length(match)).alias("start"), span["end"].alias("end"), match.alias("match"))
+        name = F.left(span["match"], F.length(span["match"]) - F.length(match))
+        return F.struct(
+            (span["end"] - F.length(match)).alias("start"),
+            span["end"].alias("end"),
+            match.alias("match"),
+            F.right(F.concat(span["before"], name), F.lit(AROUND)).alias("before"),
+            span["after"].alias("after"),
+        )
 
-    return F.transform(located(text, ASSIGNED), value)
+    return F.transform(located(text, ASSIGNED, around=True), value)
 
 
 def format_features(match: Column) -> dict[str, Column]:
@@ -131,21 +182,30 @@ def format_features(match: Column) -> dict[str, Column]:
 
 
 def proposals(text: Column) -> Column:
-    """Spans that may be personal data, with their format features, a hash and the text around them."""
-    spans = F.array_distinct(F.concat(*(located(text, p) for p in PROPOSALS), assigned(text)))
+    """Spans that may be personal data, with their format features, a hash and the text around them.
 
-    def around(span: Column) -> Column:
-        begin = F.greatest(span["start"] - AROUND, F.lit(0))
+    ``generator`` tells who proposed a span; spans of one generator never overlap.
+    """
+    generators = [located(text, p, around=True) for p in PROPOSALS] + [assigned(text)]
+    spans = F.concat(
+        *(
+            F.transform(found, lambda s, k=k: F.struct(s["start"], s["end"], s["match"], s["before"], s["after"], F.lit(k).alias("generator")))
+            for k, found in enumerate(generators)
+        )
+    )
+
+    def described(span: Column) -> Column:
         return F.struct(
             span["start"].alias("start"),
             span["end"].alias("end"),
+            span["generator"].alias("generator"),
             F.xxhash64(span["match"]).alias("match_hash"),
-            F.substring(text, begin + 1, span["start"] - begin).alias("before"),
-            F.substring(text, span["end"] + 1, F.lit(AROUND)).alias("after"),
+            span["before"].alias("before"),
+            span["after"].alias("after"),
             *(value.alias(name) for name, value in format_features(span["match"]).items()),
         )
 
-    return F.transform(spans, around)
+    return F.transform(spans, described)
 
 
 def with_features(spans: DataFrame) -> DataFrame:
@@ -204,49 +264,63 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     text = F.coalesce(F.col(text_column), F.lit(""))
     hinted = text.rlike("[0-9@]") | text.rlike(NAMED)
     found = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("id"),
-        F.xxhash64(text).alias("text_hash"),
         *(find_formats(text, kind).alias(kind) for kind in FORMATS),
         F.when(hinted, proposals(text)).alias("proposed"),
     )
     found = store(found, "found")
-    kinds = list(FORMATS)
-    spans = found.where("size(proposed) > 0").select(
-        "id", "text_hash", F.concat(*kinds).alias("checked"), F.explode("proposed").alias("span")
-    )
-
-    def touches(a: Column, b: Column) -> Column:
-        return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-    covered = F.exists("checked", lambda c: touches(c, F.col("span")))
-    labelled = spans.select(
-        "id",
-        "text_hash",
-        covered.alias("covered"),
-        (covered | F.col("span.before").rlike(CREDENTIAL)).cast("double").alias("label"),
-        "span.*",
+    accepted = without_overlaps(judge(labelled(found)).where("not covered"))
+    accepted = accepted.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("accepted"))
+    plain = [
+        F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in FORMATS
+    ]
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return found.join(accepted, "row", "left").select(
+        F.col("id").alias(id_column), *plain, F.coalesce("accepted", none).alias("other")
     )
-    accepted = judge(labelled).where("not covered").groupBy("id", "text_hash")
-    accepted = accepted.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("accepted"))
-
-    def longest(spans: Column) -> Column:
-        def beaten(a: Column) -> Column:
-            size = a["end"] - a["start"]
-
-            def better(b: Column) -> Column:
-                longer, alike = b["end"] - b["start"] > size, b["end"] - b["start"] == size
-                return touches(a, b) & (longer | (alike & (b["start"] < a["start"])))
 
-            return F.exists(spans, better)
 
-        return F.filter(spans, lambda a: ~beaten(a))
+def labelled(found: DataFrame) -> DataFrame:
+    """Proposed spans of each row, whether they touch a checked span, and the label to learn.
 
-    same = F.col("f.id").eqNullSafe(F.col("a.id")) & (F.col("f.text_hash") == F.col("a.text_hash"))
-    plain = [F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in kinds]
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    return found.alias("f").join(accepted.alias("a"), same, "left").select(
-        F.col("f.id").alias(id_column), *plain, F.coalesce(longest(F.col("accepted")), none).alias("other")
+    Checked and proposed spans of a row are put in order once. A span is touched
+    if an earlier one ends after its start or a later one starts before its end.
+    """
+    proposed = found.where("size(proposed) > 0").select("row", F.explode("proposed").alias("span"))
+    checked = found.where("size(proposed) > 0").select("row", F.explode(F.concat(*FORMATS)).alias("span"))
+    both = proposed.select("row", "span.*").unionByName(
+        checked.select("row", "span.start", "span.end", F.lit(-1).alias("generator")), allowMissingColumns=True
     )
+    # both frames grow row by row, the second from the end; one that shrinks would be summed anew for each row
+    forward = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    of_checked = F.col("generator") == -1
+    before = F.max(F.when(of_checked, F.col("end"))).over(forward)
+    after = F.min(F.when(of_checked, F.col("start"))).over(backward)
+    covered = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    marked = both.withColumn("covered", covered).where(~of_checked)
+    return marked.withColumn("label", (F.col("covered") | F.col("before").rlike(CREDENTIAL)).cast("double"))
+
+
+def without_overlaps(spans: DataFrame) -> DataFrame:
+    """Spans that touch no longer span of their row; of equally long ones the first stays.
+
+    A generator's spans never overlap. So of its spans that are as long as a
+    given one, only two can touch that: the last to start no later, and the
+    first to end no earlier.
+    """
+    by_start = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    by_end = Window.partitionBy("row").orderBy(F.desc("end")).rangeBetween(Window.unboundedPreceding, 0)
+    size, beaten = F.col("end") - F.col("start"), F.lit(False)
+    for k in range(len(PROPOSALS) + 1):
+        own = F.when(F.col("generator") == k, F.struct("start", "end"))
+        for other in (F.last(own, True).over(by_start), F.last(own, True).over(by_end)):
+            other_size = other["end"] - other["start"]
+            touches = (other["start"] < F.col("end")) & (F.col("start") < other["end"])
+            better = (other_size > size) | ((other_size == size) & (other["start"] < F.col("start")))
+            beaten = beaten | F.coalesce(touches & better, F.lit(False))
+    return spans.select("row", "start", "end", beaten.alias("beaten")).where("not beaten")
 
 
 def span_text(**kinds: str | Column) -> Column:
