@@ -3,8 +3,9 @@
 * A **materialized view** stores a batch result; each refresh replaces all of
   its rows. Every version is written to a folder of its own and the table is
   then pointed at it, so the name always resolves to a whole version: a failed
-  rebuild changes nothing, and running reads keep the files they began with.
-  Earlier versions stay in storage until its owner clears them.
+  rebuild changes nothing. The version before stays for reads that began with
+  it. Older ones are deleted if the same process wrote them; those of earlier
+  processes stay in storage until its owner clears them.
 * A **streaming table** appends what a streaming query reads. Its progress
   lives in a checkpoint folder that is recorded in the table's properties, so
   table and checkpoint always travel as a pair: a later run resumes where the
@@ -21,6 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 CHECKPOINT_PROPERTY = "frostline.checkpoint"
 
+#: Version folders that this process wrote, by the versions folder of their table; the last is the newest.
+_written: dict[str, list[str]] = {}
+
 
 def qualified(database: str | None, table: str) -> str:
     """``database.table``, or the bare name when no database is given."""
@@ -57,6 +61,27 @@ def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it takes it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def new_version(spark: SparkSession, table: str, database: str | None) -> str:
+    """A folder for the next version of a table's rows."""
+    base = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{base.rstrip('/')}/{table}-versions/{uuid.uuid4().hex}"
+
+
+def retire_versions(spark: SparkSession, newest: str) -> None:
+    """After a table has moved to ``newest``, delete its versions before the previous one that this process wrote."""
+    written = _written.setdefault(newest.rsplit("/", 1)[0], [])
+    written.append(newest)
+    while len(written) > 2:
+        files, folder = file_system(spark, written.pop(0))
+        files.delete(folder, True)
+
+
 def materialize(
     df: DataFrame,
     table: str,
@@ -74,26 +99,31 @@ def materialize(
         raise ValueError(f"{table}: a materialized view needs a batch query, not a stream")
     spark = df.sparkSession
     target = qualified(database, table)
-    base = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    folder = f"{base.rstrip('/')}/{table}-versions/{uuid.uuid4().hex}"
+    folder = new_version(spark, table, database)
     df.write.mode("errorifexists").parquet(folder)
     comment = comment if comment is not None else table_comment(spark, target)
 
     def columns(schema) -> list[tuple]:
         return [(f.name, f.dataType.simpleString()) for f in schema]
 
-    stored = table_exists(spark, target)
-    if stored and columns(spark.table(target).schema) != columns(df.schema):
-        spark.sql(f"DROP TABLE {target}")
-        stored = False
-    if stored:
+    def create(name: str) -> None:
+        spark.catalog.createTable(
+            name, path=folder, source="parquet", schema=df.schema, description=comment, **(properties or {})
+        )
+
+    if not table_exists(spark, target):
+        create(target)
+    elif columns(spark.table(target).schema) == columns(df.schema):
         set_comment(spark, target, comment)
         set_properties(spark, target, properties or {})
         spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_string(folder)}")
     else:
-        spark.catalog.createTable(
-            target, path=folder, source="parquet", schema=df.schema, description=comment, **(properties or {})
-        )
+        # other columns need a new table, which is there under another name before the old one goes
+        fresh = f"{target}_{uuid.uuid4().hex[:8]}"
+        create(fresh)
+        spark.sql(f"DROP TABLE {target}")
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
+    retire_versions(spark, folder)
     return current_table(spark, target)
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators.codec import decode_messages
 from frostline.operators.flagship import max_temperature_by_location
+from frostline.plans.batch_tables import READER_PROPERTY, append_batches
 from frostline.plans.tables import (
     CHECKPOINT_PROPERTY,
-    append_stream,
     create_table_as,
     current_table,
     materialize,
@@ -137,7 +137,7 @@ def ingest_readings(
 ) -> DataFrame:
     """Append every unread topic message, decoded, to ``fact_readings``; then stop."""
     decoded = decode_messages(topics.read_stream(spark, topic))
-    return append_stream(
+    return append_batches(
         decoded, FACT_READINGS, storage, database, COMMENT_FACT_READINGS_STREAM, full_refresh
     )
 
@@ -200,6 +200,7 @@ def maintain_aggregate_sql(
     # The table is paired with the checkpoint before the query starts, so that a run
     # that breaks off at any point is taken up again with the state it had reached.
     paired = {CHECKPOINT_PROPERTY: checkpoint}
+    set_properties(spark, qualified(database, FACT_READINGS), {READER_PROPERTY: target})
     if table_exists(spark, target):
         set_properties(spark, target, paired)
     else:
