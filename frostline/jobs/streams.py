@@ -8,6 +8,7 @@ from frostline.jobs.lifecycle import reading_topic
 from frostline.jobs.workspace import new_workspace
 from frostline.sources import tables
 from frostline.streaming import jobs as streaming
+from frostline.streaming import reports
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,19 @@ def stream_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFra
     """Ingest good payloads into fact_readings and quarantine the unreadable ones."""
     ws = new_workspace(spark, "stream-quarantine")
     return streaming.ingest_with_quarantine(spark, reading_topic(data_dir), ws.database, ws.path("checkpoint"))
+
+
+def nightly_temperature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperatures per location, with the mean kinetic temperature, kept current from the topic."""
+    ws = new_workspace(spark, "nightly")
+    return reports.nightly_temperature_report(
+        spark, reading_topic(data_dir), tables.sensors(spark, data_dir), ws.database, ws.path("checkpoint")
+    )
+
+
+def stream_excursion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for sensors that stayed above 8 °C for more than fifteen minutes."""
+    ws = new_workspace(spark, "excursions")
+    return reports.excursion_alerts(
+        spark, reading_topic(data_dir), tables.sensors(spark, data_dir), ws.database, ws.path("checkpoint")
+    )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline.__main__ import run_stored
+from frostline.jobs.lifecycle import reading_topic
 from frostline.functions.payload import decoded_columns
 from frostline.functions.timeparse import is_canonical_time, parse_event_time
 from frostline.jobs.workspace import new_workspace
@@ -99,7 +100,8 @@ def test_a_failed_rebuild_keeps_the_table_and_running_reads(spark):
 def test_stored_jobs_run_again_from_the_command_line(spark, sf0001):
     ws = new_workspace(spark, "again")
     database = f"{ws.database}_again"
-    first = run_stored(spark, "stream-sql", sf0001, database, ws.root).count()
+    inputs = (f"{sf0001}/sensors.parquet", reading_topic(sf0001))
+    first = run_stored(spark, "stream-sql", *inputs, database, ws.root).count()
     rows = spark.table(f"{database}.fact_readings").count()
-    assert run_stored(spark, "stream-sql", sf0001, database, ws.root, ["fact_readings"]).count() == first
+    assert run_stored(spark, "stream-sql", *inputs, database, ws.root, ["fact_readings"]).count() == first
     assert spark.table(f"{database}.fact_readings").count() == rows > 0
