@@ -31,6 +31,14 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose text stays near ``SLICE_BYTES``; a longer row stands alone."""
     if batch.nbytes <= SLICE_BYTES:
@@ -85,10 +93,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # stored, so that the join below is free to split a node with very many links
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        lowest = store(lowest, "lowest")
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = store(large.distinct(), "links")
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = store(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         joined = large.join(lowest, "a")
         small = joined.select("a", F.col("low").alias("b")).unionByName(
             joined.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.llm.batches import map_texts, store
+from frostline.llm.batches import free_name, map_texts, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Primes above any number of blocks in a source; a multiple of one modulo that number is a permutation.
@@ -175,10 +175,10 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
     them is missing. A document taken whole keeps its text as it is. The id must
     be there and differ for each row; where it may not, mix by a row key.
     """
-    runs = mix.groupBy(F.col("id").alias("taken_id"), "round").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("taken_runs")
-    )
-    joined = docs.join(runs, F.col(id_column) == F.col("taken_id")).drop("taken_id", "round")
+    taken, listed = free_name(docs, "taken_id"), free_name(docs, "taken_runs")
+    runs = mix.groupBy("id", "round").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias(listed))
+    runs = runs.select(F.col("id").alias(taken), listed)
+    joined = docs.join(runs, docs[id_column] == runs[taken]).drop(taken)
     word, names = regex.compile(WORD), docs.columns
 
     def cut(text: str, runs: list[dict]) -> list[str]:
@@ -195,11 +195,11 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id",
         return [text[spans[a][0] : spans[b - 1][1]] for a, b in joined]
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, runs = (batch.column(c).to_pylist() for c in (text_column, "taken_runs"))
+        texts, runs = (batch.column(c).to_pylist() for c in (text_column, listed))
         parts = [cut(text, taken) for text, taken in zip(texts, runs)]
         rows = pa.array([row for row, own in enumerate(parts) for _ in own], pa.int64())
         columns = [rows if c == text_column else batch.column(c).take(rows) for c in names]
         columns[names.index(text_column)] = pa.array([part for own in parts for part in own], pa.string())
         return pa.RecordBatch.from_arrays(columns, names)
 
-    return map_texts(joined, {c: c for c in [*names, "taken_runs"]}, text_column, each, docs.schema)
+    return map_texts(joined, {c: c for c in [*names, listed]}, text_column, each, docs.schema)

@@ -11,8 +11,9 @@ lengths that remain can't make up for what is missing.
 The tree is spread over tasks by its levels. Sets that link differ in few
 elements, so if the order is cut into one more section than elements may
 differ, one section at least is equal. Documents without any equal section
-can't link and never meet. Sets that share sections form clusters, and a
-cluster's part of the tree is joined in one task, or block by block if it is
+can't link and never meet. Of all sets that share a section the lowest is their
+meeting place, and most of a set's sections lead to the same few places. Each
+place's part of the tree is joined in one task, or block by block if it is
 large. Equal sets are one set throughout.
 """
 
@@ -226,9 +227,10 @@ def near_duplicates(
     worded = described.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = store(worded.groupBy("print").agg(F.min("id").alias("first")), "firsts")
     ties = store(section_ties(docs.where(F.col(id_column).isNotNull()), width, least, text_column).distinct(), "ties")
-    clusters = connected_components(ties.select("a", "b"))
-    clusters = clusters.join(firsts, F.col("node") == F.col("print")).select("first", "component")
-    clusters = store(clusters, "clusters")
+    # both ends of a link are tied to the lowest set that has their common section, if they aren't that set
+    own = F.col("b").alias("print"), F.col("b").alias("component")
+    members = ties.select(F.col("a").alias("print"), F.col("b").alias("component")).unionByName(ties.select(*own).distinct())
+    clusters = store(members.join(firsts, "print").select("first", "print", "component"), "clusters")
     links = cluster_links(docs, clusters, width, least, id_column, text_column, block_sets)
 
     linked = connected_components(links)
@@ -299,7 +301,7 @@ def section_ties(docs: DataFrame, width: int, least: float, text_column: str) ->
 def cluster_links(
     docs: DataFrame, clusters: DataFrame, width: int, least: float, id_column: str, text_column: str, block_sets: int
 ) -> DataFrame:
-    """Links (a, b) within clusters (first, component) of sets; texts of clustered documents are read again.
+    """Links (a, b) within clusters (first, print, component) of sets; texts of clustered documents are read again.
 
     A cluster is dealt into blocks of about ``block_sets`` sets, and every two
     blocks meet in one task, so no task holds more than two.
@@ -310,15 +312,15 @@ def cluster_links(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
     )
-    placed = placed.select("first", "component", "block", F.explode(others).alias("meeting"))
+    placed = placed.select("first", "print", "component", "block", F.explode(others).alias("meeting"))
     texts = clustered_texts(docs, clusters, id_column, text_column)
-    texts = texts.join(placed, F.col("id") == F.col("first")).dropDuplicates(["id", "component", "meeting"])
+    texts = texts.join(placed, F.col("id") == F.col("first"))
     group = ["component", "meeting.low", "meeting.high"]
-    dealt = texts.select("id", "text", "block", *group).repartition("component", "low", "high")
+    dealt = texts.select("id", "text", "print", "block", *group).repartition("component", "low", "high")
     dealt = dealt.sortWithinPartitions("component", "low", "high")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, sets, blocks = None, [], [], []
+        current, ids, sets, blocks, seen = None, [], [], [], set()
 
         def links() -> pa.RecordBatch:
             apart = None if current[1] == current[2] else np.array(blocks)
@@ -327,14 +329,19 @@ def cluster_links(
             return pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], ["a", "b"])
 
         for batch in batches:
-            names = ("id", "text", "block", "component", "low", "high")
-            for i, text, block, *key in zip(*(batch.column(c).to_pylist() for c in names)):
+            names = ("id", "text", "print", "block", "component", "low", "high")
+            for i, text, wanted, block, *key in zip(*(batch.column(c).to_pylist() for c in names)):
                 if key != current:
                     if current:
                         yield links()
-                    current, ids, sets, blocks = key, [], [], []
+                    current, ids, sets, blocks, seen = key, [], [], [], set()
+                own = shingle_set(text, width)
+                # rows that share an id may have other texts, or the same one again
+                if wanted in seen or fingerprint(own) != wanted:
+                    continue
+                seen.add(wanted)
                 ids.append(i)
-                sets.append(shingle_set(text, width))
+                sets.append(own)
                 blocks.append(block)
         if current:
             yield links()
