@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm import byte_pairs, lines, mixing, quality, shingle_join
-from frostline.llm.batches import store, table
+from frostline.llm.batches import free_name, store, table
 from frostline.llm.queries import vocabulary
 
 #: Words in a block of the mix.
@@ -32,22 +32,28 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a key for each row, and the key's name; ids may be missing or repeated."""
+    key = free_name(docs, "row_key")
+    return store(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word sequences: that with the lowest id."""
-    groups = shingle_join.near_duplicates(docs, width=5, least=0.8)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares four fifths of its five-word sequences."""
+    keyed, key = with_row_keys(docs)
+    groups = shingle_join.near_duplicates(keyed, width=5, least=0.8, id_column=key)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The words that the mix by source weight takes; a document taken twice gives two rows.
 
     Blocks are as long as a training context, so that most documents stay whole.
-    Documents are mixed by a row key, since ids may be missing or repeated.
     """
-    keyed = store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    _, mix = mixing.mix_sources(keyed, block_words=CONTEXT_WORDS, id_column="row_key")
-    mixed = mixing.mixed_documents(keyed, mix, id_column="row_key").drop("row_key")
+    keyed, key = with_row_keys(docs)
+    _, mix = mixing.mix_sources(keyed, block_words=CONTEXT_WORDS, id_column=key)
+    mixed = mixing.mixed_documents(keyed, mix, id_column=key).drop(key)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
