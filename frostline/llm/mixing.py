@@ -4,8 +4,8 @@ The words of each source are packed end to end into blocks of fixed length. The
 mix is a list of slots, each holding one block. A source gets as many slots as
 its target asks for; they fall into output shards at random, so the counts of a
 shard are multinomial draws while each source's total stays exact. Slot numbers
-pass through a pseudorandom permutation of the source's block numbers, so a
-source is used up before any block repeats, and the blocks are joined by number.
+pass through a pseudorandom permutation of the source's block numbers, a new one
+each time the source is used up, and the blocks are joined by number.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from frostline.llm.batches import free_name, map_texts, store
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Primes above any number of blocks in a source; a multiple of one modulo that number is a permutation.
-MULTIPLIERS = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
 #: Slots that one row stands for before they are spread over the tasks.
 SLOTS_A_ROW = 20_000
 
@@ -31,6 +29,22 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def shuffled(number: Column, count: Column, *keys: Column, passes: int = 24) -> Column:
+    """Where a pseudorandom permutation of the numbers below ``count`` puts ``number``; ``keys`` choose it.
+
+    Swap-or-not shuffle: each pass pairs every number with another, and a hash
+    that both share decides whether they change places. Nothing is multiplied,
+    so counts up to 2**62 are safe, and no task needs the other numbers.
+    """
+
+    def change(at: Column, nth: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(nth, *keys), count) - at, count)
+        swap = F.xxhash64(nth, F.greatest(at, other), *keys) % 2 == 0
+        return F.when(swap, other).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(passes)), number, change)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Targets of sources: (source_no, source, source_size, target) from (source, source_size).
 
@@ -145,12 +159,11 @@ def mix_sources(
         .withColumn("high", F.least("slots", F.col("low") + SLOTS_A_ROW) - 1)
         .select("source_no", "blocks", F.explode(F.sequence("low", "high")).alias("number"))
     )
-    multipliers = F.array(*(F.lit(p).cast("long") for p in MULTIPLIERS))
-    multiplier = F.get(multipliers, F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(len(MULTIPLIERS))).cast("int"))
+    round_no = F.floor(F.col("number") / F.col("blocks")).cast("int")
     slots = slots.select(
         "source_no",
-        (F.pmod(F.pmod("number", "blocks") * multiplier + seed, F.col("blocks"))).alias("block"),
-        F.floor(F.col("number") / F.col("blocks")).cast("int").alias("round"),
+        shuffled(F.pmod("number", "blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), round_no).alias("block"),
+        round_no.alias("round"),
         F.pmod(F.xxhash64(F.lit(seed), "source_no", "number"), F.lit(shards)).alias("shard"),
         F.concat_ws(":", "source_no", "number").alias("slot"),
     )

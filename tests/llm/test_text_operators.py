@@ -163,6 +163,45 @@ def test_mix_reaches_its_targets(spark, texts):
     assert {r.score for r in mixed} == {"kept"}
 
 
+def test_shuffled_numbers_are_a_permutation(spark):
+    sizes = [1, 2, 3, 10, 1000]
+    rows = spark.createDataFrame([(n, k) for n in sizes for k in range(n)], "n long, k long")
+    got = rows.select("n", "k", mixing.shuffled(F.col("k"), F.col("n"), F.lit(7)).alias("at")).collect()
+    for n in sizes:
+        assert sorted(r.at for r in got if r.n == n) == list(range(n))
+    steps = Counter((b.at - a.at) % 1000 for a, b in itertools.pairwise(sorted(r for r in got if r.n == 1000)))
+    assert max(steps.values()) < 12  # neighbours don't stay at a fixed distance
+
+
+@pytest.mark.parametrize("count", [10**11, 2**62])
+def test_sources_of_any_size_are_shuffled_evenly(spark, count):
+    got = [r[0] for r in spark.range(20_000).select(mixing.shuffled(F.col("id"), F.lit(count), F.lit(7))).collect()]
+    assert len(set(got)) == 20_000 and 0 <= min(got) and max(got) < count
+    tenths = Counter(10 * at // count for at in got)
+    assert all(1800 < tenths[k] < 2200 for k in range(10))
+
+
+def test_targets_follow_the_weights(spark):
+    rng = random.Random(8)
+    for _ in range(6):
+        sizes = {f"s{k}": rng.choice([0, 1, rng.randint(1, 50), rng.randint(1, 5000)]) for k in range(7)} | {None: 40}
+        names = [*sorted(n for n in sizes if n), None]
+        weights = {name: (3, 1, 2)[k % 3] for k, name in enumerate(names)}
+        # what sources with too little room leave goes to the others, until none has too much
+        full: set = set()
+        while True:
+            left = 1.5 * sum(sizes.values()) - sum(2 * sizes[n] for n in full)
+            rate = left / max(1, sum(w for n, w in weights.items() if n not in full))
+            more = {n for n in names if n not in full and rate * weights[n] > 2 * sizes[n]}
+            if not more:
+                break
+            full |= more
+        expected = {n: 2 * sizes[n] if n in full else rate * weights[n] for n in names}
+        rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got = {r.source: r.target for r in mixing.source_targets(rows, (3, 1, 2), 1.5, 2.0).collect()}
+        assert got == pytest.approx(expected)
+
+
 def test_runs_that_do_not_touch_are_rows_of_their_own(spark):
     docs = documents(spark, ["a b  c d e f\tg h"])
     mix = spark.createDataFrame([(0, 0, 0, 2), (0, 0, 2, 1), (0, 0, 6, 2), (0, 1, 0, 8)], "id long, round int, first_word long, words long")
