@@ -9,9 +9,8 @@ Offline, a topic is a folder of Parquet files in that layout. Publishing
 appends new files and never rewrites old ones; a streaming read of the folder
 remembers which files it has absorbed in its checkpoint, which is how a
 restarted job picks up only unread messages. Retention is modelled by the
-folder holding only the files still retained. Offsets rise by one per message
-within a topic partition, continuing from the end offsets recorded by earlier
-publishes in the hidden ``_offsets`` folder.
+folder holding only the files still retained. Positions are for a broker to
+give, so messages published to a folder have neither partition nor offset.
 
 The Kafka paths need the Spark Kafka connector on the classpath.
 """
@@ -20,16 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.payload import encode_reading
 from frostline.schema import MESSAGE_SCHEMA, READING_COLUMNS
-from frostline.session import storage_root
-
-OFFSETS_FOLDER = "_offsets"
-PARTITION_INDEX_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -52,7 +46,6 @@ class FolderTopic:
 
     path: str
     name: str = "readings"
-    partitions: int = 4
     files_per_batch: int | None = None
 
 
@@ -91,73 +84,32 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic.path)
 
 
-def _end_offsets(spark: SparkSession, topic: FolderTopic) -> dict[int, int]:
-    try:
-        ends = spark.read.parquet(f"{topic.path}/{OFFSETS_FOLDER}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
-    rows = ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).collect()
-    return {r.partition: r.next_offset for r in rows}
-
-
 def publish(readings: DataFrame, topic: Topic) -> None:
     """Append every reading row, repeats included, as one keyless JSON message.
 
-    The payload is :func:`frostline.functions.payload.encode_reading`. For a
-    folder topic the encoded rows are first checkpointed, so the per-partition
-    counts used for offsets and the written rows come from the same
-    materialized data even if an executor is lost in between. Only one row per
-    input partition (its size) reaches the driver.
+    The payload is :func:`frostline.functions.payload.encode_reading`. Nothing is
+    shuffled or read twice, and messages already in the topic stay.
     """
-    value = encode_reading(*READING_COLUMNS).alias("value")
+    messages = readings.select(
+        F.lit(None).cast("binary").alias("key"), encode_reading(*READING_COLUMNS).alias("value")
+    )
     if isinstance(topic, KafkaTopic):
         (
-            readings.select(F.lit(None).cast("binary").alias("key"), value)
-            .write.format("kafka")
+            messages.write.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("topic", topic.name)
             .options(**topic.options)
             .save()
         )
         return
-    spark = readings.sparkSession
-    storage_root(spark)
-    staged = readings.select(
-        value,
-        F.spark_partition_id().alias("source_part"),
-        (F.monotonically_increasing_id() % F.lit(1 << PARTITION_INDEX_BITS)).alias("index"),
-    ).checkpoint()
-    sizes = sorted(
-        (r.source_part, r.n) for r in staged.groupBy("source_part").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    ends = _end_offsets(spark, topic)
-    base, next_offset = {}, dict(ends)
-    for part, n in sizes:
-        target = part % topic.partitions
-        start = next_offset.get(target, 0)
-        base[part] = (target, start)
-        next_offset[target] = start + n
-    if not base:
-        return
-    # One row per input partition: where its messages go and their first offset.
-    placement = spark.createDataFrame(
-        [(p, t, s) for p, (t, s) in base.items()], "source_part int, target int, first_offset long"
-    )
-    messages = staged.join(placement, "source_part").select(
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        F.lit(topic.name).alias("topic"),
-        F.col("target").alias("partition"),
-        (F.col("first_offset") + F.col("index")).cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    messages.write.mode("append").parquet(topic.path)
-    spark.createDataFrame(
-        [(p, o) for p, o in next_offset.items()], "partition int, next_offset long"
-    ).write.mode("append").parquet(f"{topic.path}/{OFFSETS_FOLDER}")
+    received = {
+        "topic": F.lit(topic.name),
+        "partition": F.lit(None).cast("int"),
+        "offset": F.lit(None).cast("long"),
+        "timestamp": F.current_timestamp(),
+        "timestampType": F.lit(0),
+    }
+    append_messages(messages.withColumns(received), topic)
 
 
 def append_messages(messages: DataFrame, topic: FolderTopic) -> None:

@@ -303,21 +303,23 @@ def ingest_with_quarantine(
         session = batch.sparkSession
         # One micro-batch feeds two writes; keep it for the second instead of re-reading it.
         batch = batch.persist()
-        good = batch.where(F.col("reason").isNull()).select(*decoded_columns(F.col("value")))
-        bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-        for df, target in ((good, readings_target), (bad, quarantine_target)):
-            if not table_exists(session, target):
-                empty = session.createDataFrame([], df.schema).withColumn("batch", F.lit(0).cast("long"))
-                empty.write.format("parquet").partitionBy("batch").saveAsTable(target)
-            view = f"batch_rows_{uuid.uuid4().hex[:8]}"
-            df.createOrReplaceTempView(view)
-            try:
-                session.sql(
-                    f"INSERT OVERWRITE TABLE {target} PARTITION (batch = {batch_id}) SELECT * FROM {view}"
-                )
-            finally:
-                session.catalog.dropTempView(view)
-        batch.unpersist()
+        try:
+            good = batch.where(F.col("reason").isNull()).select(*decoded_columns(F.col("value")))
+            bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+            for df, target in ((good, readings_target), (bad, quarantine_target)):
+                if not table_exists(session, target):
+                    empty = session.createDataFrame([], df.schema).withColumn("batch", F.lit(0).cast("long"))
+                    empty.write.format("parquet").partitionBy("batch").saveAsTable(target)
+                view = f"batch_rows_{uuid.uuid4().hex[:8]}"
+                df.createOrReplaceTempView(view)
+                try:
+                    session.sql(
+                        f"INSERT OVERWRITE TABLE {target} PARTITION (batch = {batch_id}) SELECT * FROM {view}"
+                    )
+                finally:
+                    session.catalog.dropTempView(view)
+        finally:
+            batch.unpersist()
 
     query = (
         messages.writeStream.option("checkpointLocation", checkpoint)
