@@ -173,50 +173,27 @@ def max_temperature_with_sensor(readings: DataFrame, sensors: DataFrame) -> Data
     """Per location: max temperature and the reading that reached it.
 
     Ties go to the smallest sensor_id, then the smallest timestamp text (nulls
-    last), then the smallest reading_id. Because sensor_id leads the order,
-    the answer for a location is the best reading of the best sensor, so the
-    readings are reduced per sensor first: its maximum (a partial aggregate)
-    and, among its readings at that maximum, the smallest (timestamp,
-    reading_id). Everything after that works on one row per sensor.
+    last), then the smallest reading_id; NaN counts as the highest value. The
+    readings are read once and reduced to the best of each sensor before any
+    shuffle; the registry meets one row per sensor. A location whose sensors
+    have no values keeps a row of nulls.
     """
-    kept = readings.where(F.col("sensor_id").isNotNull())
-    per_sensor = kept.groupBy("sensor_id").agg(F.max("value").alias("sensor_max"))
-    at_max = kept.join(per_sensor, "sensor_id").where(F.col("value") == F.col("sensor_max"))
-    best_row = at_max.groupBy("sensor_id").agg(
-        F.min(
-            F.struct(
-                F.col("timestamp").isNull().alias("no_time"),
-                F.col("timestamp").alias("timestamp"),
-                F.col("reading_id").alias("reading_id"),
-            )
-        ).alias("row")
-    )
-    placed = (
-        per_sensor.join(best_row, "sensor_id", "left")
-        .join(temperature_sensors(sensors).select("sensor_id", "location"), "sensor_id")
-    )
-    top = placed.groupBy("location").agg(F.max("sensor_max").alias("max_temperature"))
-    p, t = placed.alias("p"), top.alias("t")
-    winners = (
-        p.join(t, F.col("p.location").eqNullSafe(F.col("t.location")))
-        .where(F.col("p.sensor_max") == F.col("t.max_temperature"))
-        .groupBy(F.col("p.location").alias("location"))
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("p.sensor_id").alias("sensor_id"),
-                    F.col("p.row.no_time").alias("no_time"),
-                    F.col("p.row.timestamp").alias("timestamp"),
-                    F.col("p.row.reading_id").alias("reading_id"),
-                )
-            ).alias("pick")
-        )
+    falling = [~F.isnan("value"), -F.col("value")]
+    rest = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("reading_id"), F.col("value")]
+    names = ["is_number", "falling", "no_time", "timestamp", "reading_id", "value"]
+    reading = F.struct(*(c.alias(n) for c, n in zip([*falling, *rest], names)))
+    best = (
+        readings.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(F.min(F.when(F.col("value").isNotNull(), reading)).alias("best"))
     )
-    joined = top.join(winners, top["location"].eqNullSafe(winners["location"]), "left")
-    return joined.select(
-        top["location"],
-        top["max_temperature"],
-        F.col("pick.sensor_id").alias("sensor_id"),
-        F.col("pick.timestamp").alias("timestamp"),
-        F.col("pick.reading_id").alias("reading_id"),
+    placed = best.join(temperature_sensors(sensors).select("sensor_id", "location"), "sensor_id")
+    fields = [F.col("best.is_number"), F.col("best.falling"), F.col("sensor_id"), F.col("best")]
+    top = placed.groupBy("location").agg(F.min(F.when(F.col("best").isNotNull(), F.struct(*fields))).alias("top"))
+    return top.select(
+        "location",
+        F.col("top.best.value").alias("max_temperature"),
+        F.col("top.sensor_id").alias("sensor_id"),
+        F.col("top.best.timestamp").alias("timestamp"),
+        F.col("top.best.reading_id").alias("reading_id"),
     )

@@ -237,21 +237,6 @@ def _sum_before(per_second: DataFrame, value: str, out: str) -> DataFrame:
     )
 
 
-def _last_before(per_second: DataFrame, value: str, out: str) -> DataFrame:
-    """Per (sensor_id, second): ``value`` of the sensor's previous second with data (two levels)."""
-    hourly = per_second.withColumn("bucket", F.floor(F.col("second") / SECONDS_PER_BUCKET))
-    per_bucket = hourly.groupBy("sensor_id", "bucket").agg(F.max(F.struct("second", value)).alias("last"))
-    by_bucket = Window.partitionBy("sensor_id").orderBy("bucket")
-    before_bucket = per_bucket.select(
-        "sensor_id", "bucket", F.lag(F.col("last")[value]).over(by_bucket).alias("before_bucket")
-    )
-    by_second = Window.partitionBy("sensor_id", "bucket").orderBy("second")
-    within = hourly.select("sensor_id", "bucket", "second", F.lag(value).over(by_second).alias("within"))
-    return within.join(before_bucket, ["sensor_id", "bucket"]).select(
-        "sensor_id", "second", F.coalesce(F.col("within"), F.col("before_bucket")).alias(out)
-    )
-
-
 def temperature_excursions(
     readings: DataFrame, sensors: DataFrame, threshold: float = 8.0
 ) -> DataFrame:
@@ -298,32 +283,25 @@ def temperature_excursions(
 def reporting_gaps(readings: DataFrame, gap_micros: int = 20 * MICROS_PER_MINUTE) -> DataFrame:
     """Pairs of neighbouring distinct reading times of a sensor more than ``gap`` apart.
 
-    Repeated times need no deduplication: within a second the previous time
-    of a repeat is the same time, a gap of zero, so every real gap is still
-    reported once, and the rows cross one shuffle instead of two.
+    Two times in the same stretch as long as the gap are never too far apart, so
+    a gap runs from the last time of one stretch to the first of the sensor's
+    next. Readings are reduced to these two times before any shuffle, and a
+    window holds one row for each stretch with readings, however many they are.
     """
-    times = timed(readings).select(
-        "sensor_id",
-        F.unix_micros("event_time").alias("micros"),
-        epoch_second(F.col("event_time")).alias("second"),
-    )
-    in_second = Window.partitionBy("sensor_id", "second").orderBy("micros")
-    local = times.withColumn("local_prev", F.lag("micros").over(in_second))
-    per_second = local.groupBy("sensor_id", "second").agg(F.max("micros").alias("last_micros"))
-    carry = _last_before(per_second, "last_micros", "carried_micros")
-    linked = _with_carry(local, carry).withColumn(
-        "prev", F.coalesce(F.col("local_prev"), F.col("carried_micros"))
-    )
-    gaps = linked.where(
-        F.col("prev").isNotNull() & ((F.col("micros") - F.col("prev")) > F.lit(gap_micros))
+    micros = F.unix_micros("event_time")
+    stretches = (
+        timed(readings)
+        .select("sensor_id", micros.alias("micros"), (micros - F.pmod(micros, F.lit(gap_micros))).alias("stretch"))
+        .groupBy("sensor_id", "stretch")
+        .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
     )
+    earlier = F.lag("last").over(Window.partitionBy("sensor_id").orderBy("stretch"))
+    gaps = stretches.withColumn("before", earlier).where(F.col("first") - F.col("before") > F.lit(gap_micros))
     return gaps.select(
         "sensor_id",
-        F.timestamp_micros("prev").alias("gap_start"),
-        F.timestamp_micros("micros").alias("gap_end"),
-        F.floor((F.col("micros") - F.col("prev")) / F.lit(MICROS_PER_SECOND)).cast("long").alias(
-            "gap_seconds"
-        ),
+        F.timestamp_micros("before").alias("gap_start"),
+        F.timestamp_micros("first").alias("gap_end"),
+        F.floor((F.col("first") - F.col("before")) / F.lit(MICROS_PER_SECOND)).cast("long").alias("gap_seconds"),
     )
 
 

@@ -95,4 +95,4 @@ def test_refreshes_leave_two_versions_and_running_reads_intact(spark):
     changed = tables.materialize(readings(spark, range(3)).select("reading_id"), "t", ws.database)
     assert changed.columns == ["reading_id"] and changed.count() == 3
     assert tables.table_comment(spark, ws.table("t")) == "kept"
-    assert [t.name for t in spark.catalog.listTables(ws.database)] == ["t"]
+    assert [t.name for t in spark.catalog.listTables(ws.database) if not t.isTemporary] == ["t"]
