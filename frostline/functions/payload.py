@@ -95,6 +95,31 @@ def decoded_columns(value: Column) -> list[Column]:
     return [decoded[c].alias(c) for c in READING_COLUMNS]
 
 
+def payload_fields(value: Column) -> Column:
+    """The top-level fields of a payload that is one JSON object, as ``kind:name`` texts, each once.
+
+    Kinds are string, number, boolean, null, object and array. Every string of
+    the payload, names included, is marked with an ``s`` before parsing, which
+    tells a string from other values with the same text afterwards.
+    """
+    marked = F.regexp_replace(payload_text(value), r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
+    fields = F.map_entries(F.from_json(marked, "map<string,string>", {"allowSingleQuotes": "false"}))
+
+    def kind_and_name(field: Column) -> Column:
+        raw = field["value"]
+        kind = (
+            F.when(raw.isNull(), "null")
+            .when(raw.startswith("s"), "string")
+            .when(raw.startswith("{"), "object")
+            .when(raw.startswith("["), "array")
+            .when(raw.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+        return F.concat(kind, F.lit(":"), F.substring(field["key"], 2, 2**31 - 1))
+
+    return F.array_distinct(F.transform(fields, kind_and_name))
+
+
 def encode_reading(*columns: str) -> Column:
     """One JSON object per row as UTF-8 bytes, writing nulls as JSON nulls."""
     names = list(columns) or READING_COLUMNS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import flagship, profiles, series
+from frostline.operators import flagship, humidity, profiles, series
 from frostline.sources import tables
 
 
@@ -85,3 +85,18 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reporting_completeness(
         tables.readings(spark, data_dir), tables.sensors(spark, data_dir)
     )
+
+
+def regular_sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's values on a ten-minute grid, with short gaps bridged."""
+    return series.regular_sensor_series(tables.readings(spark, data_dir))
+
+
+def location_humidity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, extremes, median and mean of humidity per location."""
+    return humidity.location_humidity_stats(tables.readings(spark, data_dir), tables.sensors(spark, data_dir))
+
+
+def condensation_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which moisture could condense, per location."""
+    return humidity.condensation_risk_report(tables.readings(spark, data_dir), tables.sensors(spark, data_dir))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.timeparse import MICROS_PER_HOUR, MICROS_PER_MINUTE, SECONDS_PER_DAY
+from frostline.functions.timeparse import MICROS_PER_MINUTE, SECONDS_PER_DAY
 from frostline.operators.flagship import temperature_sensors
-from frostline.operators.series import SLOT_MICROS, timed
+from frostline.operators.series import SLOT_MICROS, timed, with_next
 from frostline.schema import READING_COLUMNS
 
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
@@ -30,31 +30,11 @@ def sensor_excursion_minutes(
     Temperature follows a straight line between neighbouring readings at most
     ``gap_micros`` apart; longer silences are unobserved. Of several readings at
     one instant the largest counts.
-
-    Readings are dealt by sensor and hour (or gap, if that is longer). A
-    neighbour within the gap is then in the same bucket or the first of the
-    next, so no window holds more than an hour of one sensor.
     """
-    width = max(gap_micros, MICROS_PER_HOUR)
-    micros = F.unix_micros("event_time")
-    rows = _finite_temperatures(readings, sensors).select(
-        "sensor_id", F.floor(micros / width).alias("bucket"), micros.alias("begin"), "value"
-    )
-    # dealt anew, since after a join on the sensor alone all buckets of a sensor would stay in one task
-    points = rows.repartition("sensor_id", "bucket").groupBy("sensor_id", "bucket", "begin").agg(
-        F.max("value").alias("value")
-    )
-    first = points.groupBy("sensor_id", (F.col("bucket") - 1).alias("bucket")).agg(
-        F.min(F.struct("begin", "value")).alias("next_first")
-    )
-    in_bucket = Window.partitionBy("sensor_id", "bucket").orderBy("begin")
-    linked = (
-        points.withColumn("next", F.lead(F.struct("begin", "value")).over(in_bucket))
-        .join(first, ["sensor_id", "bucket"], "left")
-        .withColumn("next", F.coalesce("next", "next_first"))
-        .select("sensor_id", "begin", "value", F.col("next.begin").alias("end"), F.col("next.value").alias("end_value"))
-        .where(F.col("end") - F.col("begin") <= gap_micros)
+    points = _finite_temperatures(readings, sensors).select(
+        "sensor_id", F.unix_micros("event_time").alias("begin"), "value"
     )
+    linked = with_next(points, gap_micros).where(F.col("end").isNotNull())
     days = F.sequence(F.floor(F.col("begin") / MICROS_PER_DAY), F.floor((F.col("end") - 1) / MICROS_PER_DAY))
     cut = linked.select("*", F.explode(days).alias("day"))
     cut_begin = F.greatest("begin", F.col("day") * MICROS_PER_DAY)

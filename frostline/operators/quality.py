@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.payload import payload_problem
+from frostline.functions.payload import payload_fields, payload_problem
 from frostline.functions.timeparse import is_canonical_time
 from frostline.schema import CELSIUS, HUMIDITY, READING_COLUMNS, RELATIVE_HUMIDITY, TEMPERATURE
 from frostline.session import storage_root
@@ -159,3 +159,24 @@ def payload_quarantine(messages: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "reason", "value")
     )
+
+
+def payload_field_report(messages: DataFrame) -> DataFrame:
+    """Which fields the payloads carry, with which kinds of value, how often, and from when to when.
+
+    Only payloads that are one JSON object count, repeated messages each time. A
+    message counts once for each name and kind, even if it repeats the name.
+    ``expected`` tells whether readings have a field of exactly that name.
+    """
+    readable = messages.where(payload_problem(F.col("value")).isNull())
+    found = readable.select("timestamp", F.explode(payload_fields(F.col("value"))).alias("found"))
+    name = F.regexp_extract("found", "(?s)^[a-z]+:(.*)", 1)
+    return (
+        found.groupBy(name.alias("field"), F.substring_index("found", ":", 1).alias("kind"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .withColumn("expected", F.col("field").isin(READING_COLUMNS))
+    )

@@ -31,6 +31,7 @@ from frostline.functions.timeparse import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
     epoch_second,
     parse_event_time,
     utc_day,
@@ -336,3 +337,81 @@ def reporting_completeness(
         reported.alias("slots_reported"),
         (reported / F.lit(float(SLOTS_PER_DAY))).alias("completeness"),
     )
+
+
+def with_next(points: DataFrame, gap_micros: int) -> DataFrame:
+    """Each instant of a sensor with the next one, if that is at most ``gap_micros`` later.
+
+    ``points`` has ``sensor_id, begin`` (microseconds) and ``value``; of several
+    values at one instant the largest counts. The result adds ``end`` and
+    ``end_value``, both null before a longer silence.
+
+    Rows are dealt by sensor and hour (or gap, if that is longer). A neighbour
+    within the gap is then in the same bucket or the first of the next, so no
+    window holds more than an hour of one sensor.
+    """
+    width = max(gap_micros, MICROS_PER_HOUR)
+    rows = points.select("sensor_id", F.floor(F.col("begin") / width).alias("bucket"), "begin", "value")
+    # dealt anew, since after a join on the sensor alone all buckets of a sensor would stay in one task
+    largest = rows.repartition("sensor_id", "bucket").groupBy("sensor_id", "bucket", "begin").agg(
+        F.max("value").alias("value")
+    )
+    first = largest.groupBy("sensor_id", (F.col("bucket") - 1).alias("bucket")).agg(
+        F.min(F.struct("begin", "value")).alias("next_first")
+    )
+    in_bucket = Window.partitionBy("sensor_id", "bucket").orderBy("begin")
+    linked = (
+        largest.withColumn("next", F.lead(F.struct("begin", "value")).over(in_bucket))
+        .join(first, ["sensor_id", "bucket"], "left")
+        .withColumn("next", F.coalesce("next", "next_first"))
+    )
+    near = F.when(F.col("next.begin") - F.col("begin") <= gap_micros, F.col("next"))
+    return linked.select(
+        "sensor_id", "begin", "value", near["begin"].alias("end"), near["value"].alias("end_value")
+    )
+
+
+def regular_sensor_series(
+    readings: DataFrame,
+    step_micros: int = SLOT_MICROS,
+    gap_micros: int = 20 * MICROS_PER_MINUTE,
+    first_day: dt.date = dt.date(2024, 1, 15),
+    last_day: dt.date = dt.date(2024, 1, 21),
+) -> DataFrame:
+    """Every sensor's value at each tick of a regular grid: ``sensor_id, tick, value, measured``.
+
+    Ticks are ``step_micros`` apart from midnight UTC, so the step must divide a
+    day. A tick takes the reading at that very instant, or else lies on the
+    straight line between its neighbours if these are at most ``gap_micros``
+    apart. Other ticks have no row. Infinite values and NaN don't count.
+    """
+    if step_micros <= 0 or (SECONDS_PER_DAY * MICROS_PER_SECOND) % step_micros:
+        raise ValueError(f"a step of {step_micros} microseconds does not divide a day")
+    epoch, one_day = dt.date(1970, 1, 1), SECONDS_PER_DAY * MICROS_PER_SECOND
+    since, until = (first_day - epoch).days * one_day, ((last_day - epoch).days + 1) * one_day
+    begin, end = F.col("begin"), F.col("end")
+    points = (
+        timed(readings)
+        .where(F.abs("value") < F.lit(float("inf")))  # false for NaN, which is the largest value
+        .select("sensor_id", F.unix_micros("event_time").alias("begin"), "value")
+        .where(begin.between(since - gap_micros, until + gap_micros))
+    )
+    step = F.lit(step_micros)
+    # up to the next reading, which has a tick of its own
+    last = F.greatest(begin, F.coalesce(end - 1, begin))
+    first_tick = F.greatest(F.ceil(begin / step), F.lit(since // step_micros))
+    last_tick = F.least(F.floor(last / step), F.lit(until // step_micros - 1))
+    ticks = (
+        with_next(points, gap_micros)
+        .where(first_tick <= last_tick)
+        .select("*", F.explode(F.sequence(first_tick, last_tick)).alias("number"))
+        .withColumn("at", F.col("number") * step)
+    )
+    measured = F.col("at") == begin
+    share = (F.col("at") - begin) / (end - begin)
+    return ticks.select(
+        "sensor_id",
+        F.timestamp_micros("at").alias("tick"),
+        F.when(measured, F.col("value")).otherwise(F.col("value") * (1 - share) + F.col("end_value") * share).alias("value"),
+        measured.alias("measured"),
+    )
