@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from frostline.plans.tables import (
     CHECKPOINT_PROPERTY,
@@ -60,6 +62,28 @@ def _move_in(batch: DataFrame, staging: str, folder: str, name: str) -> None:
         raise OSError(f"could not move {staging} to {target}")
 
 
+def create_batch_table(
+    spark: SparkSession, schema: StructType, table: str, storage: str, database: str | None, comment: str | None
+) -> str:
+    """Create an empty table that micro-batches can be appended to; return its new checkpoint folder."""
+    target, root = qualified(database, table), storage.rstrip("/")
+    checkpoint = f"{root}/checkpoints/{table}/{uuid.uuid4().hex[:12]}"
+    folder = new_version(spark, table, database)
+    _move_in(spark.createDataFrame([], schema), f"{root}/staging/{uuid.uuid4().hex}", folder, "start")
+    spark.catalog.createTable(
+        target, path=folder, source="parquet", schema=schema, description=comment, recursiveFileLookup="true"
+    )
+    set_properties(spark, target, {CHECKPOINT_PROPERTY: checkpoint})
+    return checkpoint
+
+
+def add_rows(rows: DataFrame, table: str, storage: str, database: str | None = None) -> None:
+    """Add batch rows to a table filled by :func:`append_batches`, all in one step."""
+    folder = table_folder(rows.sparkSession, qualified(database, table))
+    number = uuid.uuid4().hex
+    _move_in(rows, f"{storage.rstrip('/')}/staging/{number}", folder, f"added-{number}")
+
+
 def append_batches(
     df: DataFrame,
     table: str,
@@ -67,10 +91,12 @@ def append_batches(
     database: str | None = None,
     comment: str | None = None,
     full_refresh: bool = False,
+    select: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Append every available record of a streaming query to a table that can be merged, then stop.
 
-    A full refresh starts a new table with a new checkpoint.
+    A full refresh starts a new table with a new checkpoint. ``select`` picks the
+    rows to append, given those of a micro-batch and the table so far.
     """
     if not df.isStreaming:
         raise ValueError(f"{table}: a streaming table needs a streaming query, not a batch one")
@@ -82,20 +108,15 @@ def append_batches(
     if table_exists(spark, target) and checkpoint is None:
         raise ValueError(f"{target} exists without a paired checkpoint; refresh it in full")
     if checkpoint is None:
-        checkpoint = f"{root}/checkpoints/{table}/{uuid.uuid4().hex[:12]}"
-        folder = new_version(spark, table, database)
-        _move_in(spark.createDataFrame([], df.schema), f"{root}/staging/{uuid.uuid4().hex}", folder, "start")
-        spark.catalog.createTable(
-            target, path=folder, source="parquet", schema=df.schema, description=comment, recursiveFileLookup="true"
-        )
-        set_properties(spark, target, {CHECKPOINT_PROPERTY: checkpoint})
+        checkpoint = create_batch_table(spark, df.schema, table, storage, database, comment)
     set_comment(spark, target, comment)
 
     def append(batch: DataFrame, number: int) -> None:
         folder = table_folder(batch.sparkSession, target)
         files, place = file_system(spark, f"{folder}/batch-{number}")
         if number > merged_up_to(folder) and not files.exists(place):
-            _move_in(batch, f"{root}/staging/{uuid.uuid4().hex}", folder, f"batch-{number}")
+            rows = select(batch, current_table(batch.sparkSession, target)) if select else batch
+            _move_in(rows, f"{root}/staging/{uuid.uuid4().hex}", folder, f"batch-{number}")
 
     query = (
         df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).trigger(availableNow=True).start()
@@ -104,6 +125,33 @@ def append_batches(
     return current_table(spark, target)
 
 
+def last_batch(spark: SparkSession, folder: str) -> int:
+    """The last micro-batch whose rows a table folder holds; -1 for none."""
+    files, place = file_system(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(place)]
+    return max([merged_up_to(folder), *(int(n[6:]) for n in names if n.startswith("batch-"))])
+
+
+def next_folder(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """A new folder for all rows of a stored table, whose name keeps what later micro-batches need to know.
+
+    A table that another stream reads is refused, since that stream would take
+    its old rows in new files for new ones.
+    """
+    target = qualified(database, table)
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}
+    if READER_PROPERTY in properties:
+        raise ValueError(f"{target} is read as a stream by {properties[READER_PROPERTY]}")
+    last = last_batch(spark, table_folder(spark, target))
+    return new_version(spark, table, database) + (f"-upto-{last}" if last >= 0 else "")
+
+
+def point_at(spark: SparkSession, name: str, folder: str) -> None:
+    """Give a stored table the rows of another folder, in one step."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
+    retire_versions(spark, folder)
+
+
 def merge_files(spark: SparkSession, table: str, database: str | None = None, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge the files of a table filled by :func:`append_batches`; return the table.
 
@@ -113,19 +161,12 @@ def merge_files(spark: SparkSession, table: str, database: str | None = None, fi
     for new ones.
     """
     target = qualified(database, table)
-    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}
-    if READER_PROPERTY in properties:
-        raise ValueError(f"{target} is read as a stream by {properties[READER_PROPERTY]}")
-    folder = table_folder(spark, target)
-    files, place = file_system(spark, folder)
-    names = [status.getPath().getName() for status in files.listStatus(place)]
-    last = max([merged_up_to(folder), *(int(n[6:]) for n in names if n.startswith("batch-"))])
-    wanted = max(1, -(-files.getContentSummary(place).getLength() // file_bytes))
-    if last < 0:  # nothing was ever appended
+    merged = next_folder(spark, table, database)
+    if merged_up_to(merged) < 0:  # nothing was ever appended
         return current_table(spark, target)
-    merged = f"{new_version(spark, table, database)}-upto-{last}"
+    files, place = file_system(spark, table_folder(spark, target))
+    wanted = max(1, -(-files.getContentSummary(place).getLength() // file_bytes))
     # without a shuffle: each task reads neighbouring small files and writes one
     current_table(spark, target).coalesce(wanted).write.mode("errorifexists").parquet(f"{merged}/merged")
-    spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_string(merged)}")
-    retire_versions(spark, merged)
+    point_at(spark, target, merged)
     return current_table(spark, target)
