@@ -151,10 +151,12 @@ def mix_sources(
     total = targets.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     shards = max(1, -(-total // shard_slots))
     rows = F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOTS_A_ROW))
+    # with a number given, Spark doesn't merge these tasks, whose few rows become very many
+    tasks = max(1, min(-(-total // SLOTS_A_ROW), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     slots = (
         targets.where("slots > 0")
         .select("source_no", "slots", "blocks", F.explode(rows).alias("row"))
-        .repartition("source_no", "row")
+        .repartition(tasks, "source_no", "row")
         .withColumn("low", F.col("row") * SLOTS_A_ROW)
         .withColumn("high", F.least("slots", F.col("low") + SLOTS_A_ROW) - 1)
         .select("source_no", "blocks", F.explode(F.sequence("low", "high")).alias("number"))
