@@ -4,10 +4,11 @@ The merge table is turned into a finite-state transducer that reads a piece of
 text byte by byte. An encoding is right exactly when every two neighbouring
 tokens would also come out if their bytes were encoded alone. So each state
 holds the ways in which the last bytes may still be part of a longer token,
-each with the tokens before it that are not settled yet. Tokens that all ways
-agree on are emitted; since no token is longer than the longest entry, that
-happens after a bounded lookahead. States and transitions are made when text
-first needs them and then looked up.
+each with the token before it. With every byte the transducer puts out the last
+token of the encoding so far. Read from the end of the piece, these give all its
+tokens: each ends where the next one starts. States and transitions are made
+when text first needs them and then looked up. They are plain numbers, so that
+a task can remember very many.
 
 Decoding joins the tokens' bytes in blocks and passes them through an
 incremental UTF-8 decoder, which keeps an unfinished character until its other
@@ -32,7 +33,7 @@ from frostline.llm.token_counts import PIECES
 #: States that a task remembers before it starts afresh.
 MOST_STATES = 400_000
 #: Encoded pieces that a task remembers; those not seen lately go first.
-MOST_PIECES = 600_000
+MOST_PIECES = 300_000
 #: Tokens decoded at a time within one document.
 BLOCK = 100_000
 
@@ -86,10 +87,10 @@ class MergeTransducer:
 
     def forget(self) -> None:
         """Drop all states but the first."""
-        start = ((0, -1, ()),)
+        start = (0, -1)
         self.state_ids = {start: 0}
-        self.states = [start]
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.states = [start]  # node and token before it of each way, in a row; the last way's token is put out
+        self.steps: dict[int, int] = {}  # (state, byte) -> next state
 
     def merged(self, token: bytes) -> tuple[list[bytes], list[bytes]] | None:
         """The parts at a token's left and right edge while its bytes merge; None if they never become the token."""
@@ -145,38 +146,31 @@ class MergeTransducer:
         self.joinable[key] = apart
         return apart
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Next state and emitted tokens; makes them if they are new."""
-        ways, whole, joinable = [], None, self.joinable
-        for node, last, pending in self.states[state]:
+    def step(self, state: int, byte: int) -> int:
+        """Next state; makes it if it is new."""
+        ways, whole, joinable, known = [], -1, self.joinable, self.states[state]
+        for node, last in zip(known[::2], known[1::2]):
             node = self.children.get(node << 8 | byte, 0)
             if not node:
                 continue
             token = self.token_at[node]
             if (
-                whole is None
+                whole < 0
                 and token >= 0
                 and (self.edges_of(token) if last < 0 else joinable.get(last << 32 | token) or self.may_follow(last, token))
             ):
-                whole = (0, token, (*pending, token))
+                whole = token
             if self.inner[node]:
-                ways.append((node, last, pending))
-        if whole is None:
+                ways += node, last
+        if whole < 0:
             raise ValueError("the vocabulary lacks single bytes or its ranks are not merge ranks")
-        ways.append(whole)
-        settled, first = len(whole[2]), whole[2]
-        for _, _, pending in ways:
-            while pending[:settled] != first[:settled]:
-                settled -= 1
-        if settled:
-            ways = [(node, last, pending[settled:]) for node, last, pending in ways]
-        made = tuple(ways)
+        made = (*ways, 0, whole)
         target = self.state_ids.get(made)
         if target is None:
             target = self.state_ids[made] = len(self.states)
             self.states.append(made)
-        result = self.steps[state << 8 | byte] = (target, first[:settled])
-        return result
+        self.steps[state << 8 | byte] = target
+        return target
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -185,15 +179,15 @@ class MergeTransducer:
             return [rank]
         if len(self.states) > MOST_STATES:
             self.forget()
-        ids: list[int] = []
-        state, steps = 0, self.steps
+        state, steps, path = 0, self.steps, array("i")
         for byte in piece:
-            found = steps.get(state << 8 | byte) or self.step(state, byte)
-            state = found[0]
-            if found[1]:
-                ids += found[1]
-        ids += self.states[state][-1][2]
-        return ids
+            state = steps.get(state << 8 | byte) or self.step(state, byte)
+            path.append(state)
+        ids, end = [], len(path)
+        while end:
+            ids.append(self.states[path[end - 1]][-1])
+            end -= len(self.bytes_of[ids[-1]])
+        return ids[::-1]
 
     def encode_text(self, text: str, split) -> np.ndarray:
         """Token ids of a text, as 32-bit integers; pieces seen before are looked up."""

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,21 @@ def test_byte_pairs_match_the_library_and_decode(spark, texts):
         assert machine.encode_text(text, split).tolist() == library.encode_ordinary(text)
 
 
+def test_remembered_states_of_byte_pairs_stay_small():
+    with open(vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        machine = byte_pairs.MergeTransducer(byte_pairs.parse_ranks(file.read()))
+    rng = random.Random(4)
+    pieces = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)).encode() for _ in range(4000)]
+    tracemalloc.start()
+    for piece in pieces:
+        machine.encode(piece)
+    held = tracemalloc.get_traced_memory()[0]
+    machine.forget()
+    held -= tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 2000 * len(pieces)
+
+
 def test_fingerprints_follow_the_order_of_ids(spark, texts):
     rows = documents(spark, texts).unionByName(spark.createDataFrame([(None, "no id", "en", "s", "x")], DOCS))
     got = {r.doc_id: r for r in fingerprints.fingerprint_with_successors(rows).collect()}
