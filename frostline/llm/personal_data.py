@@ -4,8 +4,8 @@ Four kinds have a format that can be checked: e-mail addresses, IP addresses,
 payment cards and international phone numbers. Beyond these, generators with
 high recall propose spans that overlap freely: any word with digits or an at
 sign, any run of digit groups, and any value of a credential. Boosted trees judge each by its format and
-its surroundings, and a threshold calibrated on spans kept from training picks
-those to report. The trees learn from the checked formats and from values
+its surroundings, and a threshold calibrated on scores of trees that had not
+seen the span picks those to report. The trees learn from the checked formats and from values
 assigned to a name that stands for a credential, so they also find addresses,
 numbers and secrets that no fixed format covers.
 
@@ -221,36 +221,33 @@ def with_features(spans: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol="features").transform(spans.withColumns(values)).drop(*names)
 
 
-def judge(spans: DataFrame, most_spans: int = 20_000, precision: float = 0.95) -> DataFrame:
+def judge(spans: DataFrame, precision: float = 0.95) -> DataFrame:
     """Proposed spans that the trees accept; ``spans`` has a 0 or 1 ``label`` from the checked formats.
 
-    About ``most_spans`` spans, chosen by hash, are learned from; a fifth of
-    them only calibrates. The threshold is the lowest score above which the
-    wanted share of calibration spans is right. With labels of one kind only,
-    nothing can be learned and no span is accepted.
+    The trees learn from all spans. The threshold is the lowest score above
+    which the wanted share of spans is right, also counted over all of them:
+    for this, each half is scored by trees that learned from the other. Equal
+    spans in equal surroundings are in the same half. If a half has labels of
+    one kind only, nothing can be calibrated and no span is accepted.
     """
-    spans = store(with_features(spans), "proposals")
-    counts = {r["label"]: r["count"] for r in spans.groupBy("label").count().collect()}
-    if len(counts) < 2:
+    half = F.pmod(F.xxhash64("match_hash", "before", "after"), F.lit(2))
+    spans = store(with_features(spans).withColumn("half", half), "proposals")
+    if spans.select("half", "label").distinct().count() < 4:
         return spans.limit(0)
-    draw = F.pmod(F.xxhash64("match_hash", "before", "after"), F.lit(1_000_000)) / 1e6
-    rate = min(1.0, most_spans / sum(counts.values()))
-    sample = store(spans.where(draw < rate).withColumn("calibrates", draw < rate / 5), "sample")
-    learned = sample.where("not calibrates")
-    if learned.select("label").distinct().count() < 2:
-        return spans.limit(0)
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=5).fit(learned)
 
-    def scored(rows: DataFrame) -> DataFrame:
+    def scored(rows: DataFrame, learned: DataFrame) -> DataFrame:
+        trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=5).fit(learned)
         return trees.transform(rows).withColumn("likely", F.round(vector_to_array("probability")[1], 2))
 
-    levels = scored(sample.where("calibrates")).groupBy("likely").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    halves = [spans.where(F.col("half") == k) for k in (0, 1)]
+    crossed = scored(halves[0], halves[1]).unionByName(scored(halves[1], halves[0]))
+    levels = crossed.groupBy("likely").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
     threshold, right, total = 2.0, 0, 0
     for level in levels.orderBy(F.desc("likely")).collect():  # 101 levels at most
         right, total = right + level["right"], total + level["n"]
         if right >= precision * total and level["likely"] >= 0.5:
             threshold = level["likely"]
-    return scored(spans).where(F.col("likely") >= threshold)
+    return scored(spans, spans).where(F.col("likely") >= threshold)
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -60,3 +60,21 @@ def test_credentials_are_reported_and_plain_prose_is_not(spark):
     found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.other] for r in personal_data.find_personal_data(docs).collect()}
     assert sum(secret in found[k] for k, secret in enumerate(secrets)) >= 110
     assert sum(bool(found[k]) for k in range(120, 240)) <= 5
+
+
+def test_all_proposed_spans_are_learned_from_and_calibrate(spark, monkeypatch):
+    learned = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    # made-up secrets and room numbers
+    texts = [f"token={k * 7919:032x} was set" if k % 2 else f"see room A{k}-{k + 10} upstairs" for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    proposed = docs.select(F.sum(F.size(personal_data.proposals(F.col("text"))))).first()[0]
+    personal_data.find_personal_data(docs).collect()
+    *halves, everything = learned
+    assert everything == sum(halves) == proposed
